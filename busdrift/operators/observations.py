@@ -16,9 +16,10 @@ OBSERVATION_COLUMNS = [
 def explode_services(polls: DataFrame, as_of: str | None = None) -> DataFrame:
     """One row per element of ``data.Services`` with its 0-based position.
 
-    A missing or NULL payload or list gives no rows.
+    A missing or NULL payload or list gives no rows.  Polls that already carry a
+    resolved ``fetch_timestamp`` and ``date`` keep them.
     """
-    timed = with_poll_time(polls, as_of)
+    timed = polls if "fetch_timestamp" in polls.columns else with_poll_time(polls, as_of)
     return timed.select(
         "date", "fetch_timestamp", "source_file", "bus_stop_code",
         F.posexplode("data.Services").alias("service_position", "svc")

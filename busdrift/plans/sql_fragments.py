@@ -97,12 +97,17 @@ polls_r AS (
 scan AS (
   SELECT *, substr(fetch_timestamp, 1, 10) AS date FROM polls_r)"""
 
-OBSERVATIONS = POLL_TIME + """,
+def observations_from(source: str) -> str:
+    """svc, slots and obs CTEs flattening the polls of CTE ``source``."""
+    return _OBS.replace("{source}", source)
+
+
+_OBS = """,
 svc AS (
   SELECT date, fetch_timestamp, source_file, bus_stop_code,
     unnest(data.Services) AS s,
     unnest(generate_series(0, len(data.Services) - 1)) AS service_position
-  FROM scan),
+  FROM {source}),
 slots AS (
   SELECT date, fetch_timestamp, source_file, bus_stop_code,
     CAST(service_position AS BIGINT) AS service_position,
@@ -116,7 +121,9 @@ obs AS (
     x.b.Longitude AS longitude
   FROM slots WHERE x.b.EstimatedArrival <> '')"""
 
-KEPT = OBSERVATIONS + """,
+OBSERVATIONS = POLL_TIME + observations_from("scan")
+
+KEPT_STEPS = """,
 ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY bus_stop_code, fetch_timestamp, service_no, operator, bus_rank
@@ -125,7 +132,7 @@ ranked AS (
   FROM obs),
 kept AS (SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1)"""
 
-SNAPSHOTS = KEPT + f""",
+SNAPSHOT_STEPS = f""",
 kept_e AS (
   SELECT *, {R(f"100 * {eta_seconds('estimated_arrival_str', 'CAST(fetch_timestamp AS TIMESTAMP)')}", '60')} AS eta_h,
     {load_code('load')} AS load_code
@@ -142,13 +149,16 @@ snaps AS (
   FROM kept_e
   GROUP BY date, bus_stop_code, fetch_timestamp, source_file, service_no, operator)"""
 
+KEPT = OBSERVATIONS + KEPT_STEPS
+SNAPSHOTS = KEPT + SNAPSHOT_STEPS
+
 
 def _matched_tail(n: int) -> str:
     return f"""
     CASE WHEN rollover_shift_1 = 1 THEN prev_bus{n + 1}_eta_h ELSE prev_bus{n}_eta_h END AS matched{n}_h"""
 
 
-MATCHED = SNAPSHOTS + f""",
+MATCH_STEPS = f""",
 m1 AS (
   SELECT *, lag(fetch_timestamp_ts) OVER w AS prev_fetch_timestamp_ts,
     lag(bus1_eta_h) OVER w AS prev_bus1_eta_h, lag(bus2_eta_h) OVER w AS prev_bus2_eta_h,
@@ -180,6 +190,13 @@ matched AS (
     CASE WHEN expected2_h IS NULL THEN 1 WHEN abs(capped2_h) <= 200 THEN 1 ELSE 0 END AS on_time2
   FROM m6)"""
 
+MATCHED = SNAPSHOTS + MATCH_STEPS
+
+
+def matched_from(source: str) -> str:
+    """CTEs from flattening the polls of CTE ``source`` to ``matched``."""
+    return observations_from(source) + KEPT_STEPS + SNAPSHOT_STEPS + MATCH_STEPS
+
 
 def kpi_measures_sql() -> dict[str, str]:
     """Reported KPI measures as SQL aggregate expressions over ``matched`` rows."""
@@ -220,3 +237,53 @@ kpis AS (
   SELECT date, bus_stop_code, service_no, operator,
   {kpi_select()}
   FROM matched GROUP BY date, bus_stop_code, service_no, operator)"""
+
+
+ROUTES = """
+route_flat AS (
+  SELECT page_skip, r.ServiceNo AS ServiceNo, r.Operator AS Operator, r.Direction AS Direction,
+    r.StopSequence AS StopSequence, r.BusStopCode AS BusStopCode, r.Distance AS Distance,
+    r.WD_FirstBus AS WD_FirstBus, r.WD_LastBus AS WD_LastBus, r.SAT_FirstBus AS SAT_FirstBus,
+    r.SAT_LastBus AS SAT_LastBus, r.SUN_FirstBus AS SUN_FirstBus, r.SUN_LastBus AS SUN_LastBus
+  FROM (SELECT page_skip, unnest(value) AS r FROM route_pages))"""
+
+STOP_TIMETABLE = ROUTES + f""",
+stop_tt AS (
+  SELECT BusStopCode AS bus_stop_code, CAST(count(*) AS BIGINT) AS route_rows,
+    min({hhmm_minutes('WD_FirstBus')}) AS WD_first, max({hhmm_minutes('WD_LastBus')}) AS WD_last,
+    min({hhmm_minutes('SAT_FirstBus')}) AS SAT_first, max({hhmm_minutes('SAT_LastBus')}) AS SAT_last,
+    min({hhmm_minutes('SUN_FirstBus')}) AS SUN_first, max({hhmm_minutes('SUN_LastBus')}) AS SUN_last
+  FROM route_flat GROUP BY BusStopCode)"""
+
+
+def pick(date: str, suffix: str) -> str:
+    dt = day_type(date)
+    return f"(CASE {dt} WHEN 'SAT' THEN SAT_{suffix} WHEN 'SUN' THEN SUN_{suffix} ELSE WD_{suffix} END)"
+
+
+def window_sql(date: str, pre: int = 5, post: int = 20) -> dict[str, str]:
+    """day_type, first/last minutes and buffered window of a stop_tt row on ``date``."""
+    first, last = pick(date, "first"), pick(date, "last")
+    both = f"({first} IS NOT NULL AND {last} IS NOT NULL)"
+    d = f"CAST(CAST({date} AS DATE) AS TIMESTAMP)"
+    return {
+        "day_type": day_type(date),
+        "first_bus_minutes": f"(CASE WHEN {both} THEN {first} END)",
+        "last_bus_minutes": f"(CASE WHEN {both} THEN {last} END)",
+        "window_start": f"(CASE WHEN {both} THEN {d} + to_minutes(CAST({first} - {pre} AS BIGINT)) END)",
+        "window_end": f"(CASE WHEN {both} THEN {d} + to_minutes(CAST({last} + {post} AS BIGINT)) END)",
+    }
+
+
+POLL_SPAN = """
+span AS (SELECT min(CAST(date AS DATE)) AS d0, max(CAST(date AS DATE)) AS d1 FROM scan),
+dates AS (SELECT CAST(unnest(generate_series(CAST(d0 AS TIMESTAMP), CAST(d1 AS TIMESTAMP),
+                                             INTERVAL 1 DAY)) AS DATE) AS date FROM span)"""
+
+_W = window_sql("scan.date")
+GATE = "," + STOP_TIMETABLE + f""",
+gate AS (
+  SELECT scan.*, {_W['window_start']} AS window_start, {_W['window_end']} AS window_end,
+    coalesce(CAST(scan.fetch_timestamp AS TIMESTAMP) BETWEEN {_W['window_start']} AND {_W['window_end']},
+             false) AS in_window
+  FROM scan LEFT JOIN stop_tt USING (bus_stop_code))"""
