@@ -96,14 +96,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
 def gate_polls(timed: DataFrame, routes: DataFrame, start_date: str | None = None,
                end_date: str | None = None, pre_minutes: int = PRE_MINUTES,
-               post_minutes: int = POST_MINUTES) -> DataFrame:
+               post_minutes: int = POST_MINUTES, poll_time: Column | None = None) -> DataFrame:
     """Add ``window_start``, ``window_end`` and ``in_window`` to polls with resolved times.
 
-    A poll is in its window if its stop has a window on the poll's own date (within
-    the optional date range) and window_start <= poll time <= window_end.
+    A poll is in its window if its stop has a window on the poll's own calendar date
+    (within the optional date range) and window_start <= poll time <= window_end.
+    The poll time is ``fetch_timestamp`` unless ``poll_time`` (a TIMESTAMP_NTZ
+    column) is given.
     """
     timetable = broadcast_if_small(stop_timetable(routes))
-    poll_date = F.col("date").cast("date")
+    poll_ts = (F.col("fetch_timestamp").cast("timestamp_ntz") if poll_time is None
+               else poll_time)
+    poll_date = poll_ts.cast("date")
     joined = timed.join(timetable, "bus_stop_code", "left")
     in_range = F.lit(True)
     if start_date is not None:
@@ -113,7 +117,6 @@ def gate_polls(timed: DataFrame, routes: DataFrame, start_date: str | None = Non
     w = window_columns(poll_date, pre_minutes, post_minutes)
     start = F.when(in_range & F.col("route_rows").isNotNull(), w[3])
     end = F.when(in_range & F.col("route_rows").isNotNull(), w[4])
-    poll_ts = F.col("fetch_timestamp").cast("timestamp_ntz")
     return joined.select(
         *timed.columns, start.alias("window_start"), end.alias("window_end"),
         F.coalesce((poll_ts >= start) & (poll_ts <= end), F.lit(False)).alias("in_window"))

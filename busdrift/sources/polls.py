@@ -22,16 +22,17 @@ def read_polls(spark: SparkSession, path: str) -> DataFrame:
 def read_envelopes(spark: SparkSession, path: str, day: str | None = None) -> DataFrame:
     """Read landed JSON envelopes as polls.
 
-    ``file_mtime`` comes from the file's modification time.  With ``day``, only the
-    ``date=day`` partition is listed.
+    ``file_mtime`` is the envelope's request time, or the file's modification time
+    for envelopes without one.  With ``day``, only the ``date=day`` partition is read.
     """
     reader = spark.read.schema(schemas.ENVELOPE).option("mode", "FAILFAST")
     df = reader.json(path)
     if day is not None:
         df = df.where(F.col("date") == day)
+    landed = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     return df.select(
         "source_file", "ingestion_timestamp", "bus_stop_code",
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_mtime"),
+        F.coalesce(F.col("requested_at").try_cast("timestamp_ntz"), landed).alias("file_mtime"),
         "data")
 
 

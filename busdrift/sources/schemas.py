@@ -32,8 +32,8 @@ POLLS = T.StructType([
 # One landed envelope as stored by the landing job (JSON Lines, partitioned by date).
 ENVELOPE = T.StructType([
     T.StructField("source_file", S), T.StructField("ingestion_timestamp", S),
-    T.StructField("bus_stop_code", S), T.StructField("data", PAYLOAD),
-    T.StructField("date", S)])
+    T.StructField("bus_stop_code", S), T.StructField("requested_at", S),
+    T.StructField("data", PAYLOAD), T.StructField("date", S)])
 
 # One HTTP attempt of the poller.
 RESPONSES = T.StructType([
