@@ -284,3 +284,60 @@ SELECT a.date, a.bus_stop_code, CAST(observations AS BIGINT) AS observations,
   CAST(kept AS BIGINT) AS kept, CAST(observations - kept AS BIGINT) AS removed,
   CAST(files AS BIGINT) AS files, CAST(kept_files AS BIGINT) AS kept_files
 FROM a JOIN k ON a.date = k.date AND a.bus_stop_code IS NOT DISTINCT FROM k.bus_stop_code"""
+
+
+def bus_trip_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per predicted bus followed across consecutive polls."""
+    from busdrift.operators.chains import trip_chains
+    return trip_chains(_matched(spark, tables_dir))
+
+
+def prediction_error_by_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far earlier predictions of each followed bus missed its last one, by horizon."""
+    from busdrift.operators.chains import prediction_errors
+    return prediction_errors(_matched(spark, tables_dir))
+
+
+_CHAIN_SLOTS = f"""WITH {q.MATCHED},
+r AS (
+  SELECT date, bus_stop_code, service_no, operator, fetch_timestamp_ts AS poll,
+    row_number() OVER w AS poll_index,
+    sum(rollover_shift_1) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS shifts,
+    bus1_eta_h, bus2_eta_h, bus3_eta_h
+  FROM matched
+  WINDOW w AS (PARTITION BY date, bus_stop_code, service_no, operator
+               ORDER BY fetch_timestamp_ts, source_file)),
+n AS (
+  SELECT date, bus_stop_code, service_no, operator, poll, poll_index, x.r AS bus_rank,
+    x.e AS eta_h, x.r + shifts AS lane
+  FROM (SELECT *, unnest([{{'r': 1, 'e': bus1_eta_h}}, {{'r': 2, 'e': bus2_eta_h}},
+                          {{'r': 3, 'e': bus3_eta_h}}]) AS x FROM r)
+  WHERE x.e IS NOT NULL),
+s AS (
+  SELECT *, CASE WHEN lag(poll_index) OVER l = poll_index - 1 AND bus_rank <= 2 THEN 0 ELSE 1 END AS st
+  FROM n WINDOW l AS (PARTITION BY date, bus_stop_code, service_no, operator, lane ORDER BY poll_index)),
+c AS (
+  SELECT *, sum(st) OVER (PARTITION BY date, bus_stop_code, service_no, operator, lane
+                          ORDER BY poll_index ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS chain_no
+  FROM s)"""
+
+BUS_TRIP_CHAINS_SQL = _CHAIN_SLOTS + f"""
+SELECT date, bus_stop_code, service_no, operator, arg_min(poll, poll_index) AS first_poll,
+  CAST(arg_min(bus_rank, poll_index) AS BIGINT) AS first_rank, arg_max(poll, poll_index) AS last_poll,
+  CAST(arg_max(bus_rank, poll_index) AS BIGINT) AS last_rank, CAST(count(*) AS BIGINT) AS polls,
+  {q.V('arg_min(eta_h, poll_index)')} AS first_eta, {q.V('arg_max(eta_h, poll_index)')} AS last_eta,
+  arg_max(poll, poll_index) + to_seconds(CAST(floor(arg_max(eta_h, poll_index) * 6 / 10) AS BIGINT)) AS predicted_arrival
+FROM c GROUP BY date, bus_stop_code, service_no, operator, lane, chain_no"""
+
+PREDICTION_ERROR_BY_HORIZON_SQL = _CHAIN_SLOTS + f""",
+e AS (
+  SELECT operator, CAST(floor(eta_h / 500) * 5 AS BIGINT) AS horizon,
+    (eta_h - last_value(eta_h) OVER k) * 3
+      + CAST(epoch(poll) - epoch(last_value(poll) OVER k) AS BIGINT) * 5 AS err_u,
+    count(*) OVER k AS n
+  FROM c WINDOW k AS (PARTITION BY date, bus_stop_code, service_no, operator, lane, chain_no
+                      ORDER BY poll_index ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
+SELECT operator, horizon, CAST(count(*) AS BIGINT) AS slots,
+  {q.MEAN('sum(abs(err_u))', '3 * count(*)')} AS mean_abs_error,
+  {q.MEAN('sum(err_u)', '3 * count(*)')} AS mean_error
+FROM e WHERE n >= 2 GROUP BY operator, horizon"""
