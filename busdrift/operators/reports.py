@@ -236,3 +236,40 @@ def active_series(snaps: DataFrame, rsd: float = 0.01) -> DataFrame:
     return snaps.where(any_eta).groupBy("date").agg(
         F.approx_count_distinct(F.struct(*SERIES), rsd).alias("active_series"),
         F.approx_count_distinct("bus_stop_code", rsd).alias("active_stops"))
+
+
+def delay_anomalies(kpis: DataFrame, baseline_days: int = 28, min_days: int = 3,
+                    z: float = 2.0, min_delay_rise: float = 0.5,
+                    min_on_time_drop: float = 5.0) -> DataFrame:
+    """Flag days on which a series' delay or punctuality broke from its own recent past.
+
+    For every daily KPI row, the baseline is the same (stop, service, operator) over
+    the ``baseline_days`` calendar days before it (the day itself excluded).  With at
+    least ``min_days`` baseline days, the day is a delay anomaly when its average delay
+    exceeds the baseline mean by more than ``z`` standard deviations and by at least
+    ``min_delay_rise`` minutes, and a punctuality anomaly when its on-time share falls
+    below the baseline mean by more than ``z`` standard deviations and by at least
+    ``min_on_time_drop`` points.  The window holds one row per day of one series, so it
+    stays small however much is polled.
+    """
+    day_no = F.unix_date(F.col("date").cast("date"))
+    w = (Window.partitionBy(*SERIES).orderBy(day_no).rangeBetween(-baseline_days, -1))
+    d, p = F.col("avg_delay_minutes"), F.col("pct_on_time")
+    base = kpis.select(
+        "date", *SERIES, "num_snapshots", "avg_delay_minutes", "pct_on_time",
+        F.count(F.lit(1)).over(w).alias("baseline_days"),
+        F.avg(d).over(w).alias("_dm"), F.stddev_pop(d).over(w).alias("_ds"),
+        F.avg(p).over(w).alias("_pm"), F.stddev_pop(p).over(w).alias("_ps"))
+    enough = F.col("baseline_days") >= min_days
+    delay_high = enough & (d - F.col("_dm") >= min_delay_rise) & (
+        d - F.col("_dm") > z * F.col("_ds"))
+    on_time_low = enough & (F.col("_pm") - p >= min_on_time_drop) & (
+        F.col("_pm") - p > z * F.col("_ps"))
+    return base.select(
+        "date", *SERIES, "num_snapshots", "avg_delay_minutes", "pct_on_time", "baseline_days",
+        F.round("_dm", 2).alias("baseline_avg_delay_minutes"),
+        F.round("_ds", 2).alias("baseline_delay_stddev"),
+        F.round("_pm", 2).alias("baseline_pct_on_time"),
+        F.round("_ps", 2).alias("baseline_on_time_stddev"),
+        F.coalesce(delay_high, F.lit(False)).alias("delay_anomaly"),
+        F.coalesce(on_time_low, F.lit(False)).alias("punctuality_anomaly"))

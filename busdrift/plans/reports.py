@@ -341,3 +341,8 @@ SELECT operator, horizon, CAST(count(*) AS BIGINT) AS slots,
   {q.MEAN('sum(abs(err_u))', '3 * count(*)')} AS mean_abs_error,
   {q.MEAN('sum(err_u)', '3 * count(*)')} AS mean_error
 FROM e WHERE n >= 2 GROUP BY operator, horizon"""
+
+
+def delay_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily KPI rows with their series' recent baseline and anomaly flags."""
+    return r.delay_anomalies(_kpis(spark, tables_dir))

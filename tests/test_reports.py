@@ -59,3 +59,38 @@ def test_active_series_within_five_percent(spark, scale):
     for day, r in exact.items():
         assert abs(got[day].active_series - r.s) <= 0.05 * r.s
         assert abs(got[day].active_stops - r.t) <= 0.05 * r.t
+
+
+def test_delay_anomalies_match_direct_baseline(spark):
+    import datetime as dt
+    import statistics
+    d = data_dir("sf0.1")
+    got = {(r.date, r.bus_stop_code, r.service_no, r.operator): r
+           for r in reports.delay_anomalies(spark, d).collect()}
+    kpis = reports._kpis(spark, d).collect()
+    series = {}
+    for k in kpis:
+        series.setdefault((k.bus_stop_code, k.service_no, k.operator), []).append(k)
+    assert len(got) == len(kpis)
+    flagged = 0
+    for key, rows in series.items():
+        for row in rows:
+            day = dt.date.fromisoformat(row.date)
+            base = [b for b in rows
+                    if 1 <= (day - dt.date.fromisoformat(b.date)).days <= 28]
+            r = got[(row.date, *key)]
+            assert r.baseline_days == len(base)
+            if len(base) < 3:
+                assert not r.delay_anomaly and not r.punctuality_anomaly
+                continue
+            dm = statistics.fmean(b.avg_delay_minutes for b in base)
+            ds = statistics.pstdev([b.avg_delay_minutes for b in base])
+            pm = statistics.fmean(b.pct_on_time for b in base)
+            ps = statistics.pstdev([b.pct_on_time for b in base])
+            rise, drop = row.avg_delay_minutes - dm, pm - row.pct_on_time
+            if abs(rise - 2 * ds) > 1e-9 and abs(rise - 0.5) > 1e-9:
+                assert r.delay_anomaly == (rise >= 0.5 and rise > 2 * ds)
+            if abs(drop - 2 * ps) > 1e-9 and abs(drop - 5) > 1e-9:
+                assert r.punctuality_anomaly == (drop >= 5 and drop > 2 * ps)
+            flagged += r.delay_anomaly or r.punctuality_anomaly
+    assert flagged > 0
