@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from busdrift.config import LOCAL_OFFSET_MINUTES
-from busdrift.functions.rounding import seconds_between
 
 # ISO date-time with an optional fraction and an optional Z or +-HH:MM zone.
 ISO_DATETIME = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})"
@@ -76,35 +75,51 @@ def resolve_poll_time(ingestion_timestamp: Column, source_file: Column,
     return fetch_timestamp, time_source
 
 
+def wall_seconds(text: Column) -> Column:
+    """Seconds since 1970-01-01 00:00 of the wall-clock time at the start of ``text``
+    ('YYYY-MM-DD?HH:MM:SS...'), or NULL if it is not a real calendar time.
+
+    Plain substrings and a date cast keep this cheap; callers check the layout first.
+    """
+    day = F.unix_date(F.substring(text, 1, 10).try_cast("date")).cast("long")
+    hh = F.substring(text, 12, 2).try_cast("int")
+    mm = F.substring(text, 15, 2).try_cast("int")
+    ss = F.substring(text, 18, 2).try_cast("int")
+    return F.when((hh <= 23) & (mm <= 59) & (ss <= 59), day * 86400 + hh * 3600 + mm * 60 + ss)
+
+
 def eta_local_offset_seconds(eta: Column) -> Column:
-    """Seconds to add to an ETA's wall clock to reach local time; NULL if unreadable.
+    """Seconds to add to a readable ETA's wall clock to reach local time, else NULL.
 
     Zoned values (Z or +-HH:MM) are converted to the local offset; zone-less values
     are already local.
     """
-    zone = F.regexp_extract(eta, ISO_DATETIME, 4)
-    sign = F.when(F.substring(zone, 1, 1) == "-", -1).otherwise(1)
-    hh = F.substring(zone, 2, 2).cast("int")
-    mm = F.substring(zone, 5, 2).cast("int")
-    zone_minutes = sign * (hh * 60 + mm)
-    return (F.when(zone == "", F.lit(0))
-            .when(zone == "Z", F.lit(LOCAL_OFFSET_MINUTES * 60))
-            .when((hh <= 23) & (mm <= 59), (F.lit(LOCAL_OFFSET_MINUTES) - zone_minutes) * 60))
+    tail = F.substring(eta, -6, 6)
+    sign = F.when(F.substring(tail, 1, 1) == "-", -1).otherwise(1)
+    hh = F.substring(tail, 2, 2).try_cast("int")
+    mm = F.substring(tail, 5, 2).try_cast("int")
+    local = LOCAL_OFFSET_MINUTES * 60
+    zoned = (F.when(tail == f"+{LOCAL_OFFSET_MINUTES // 60:02d}:{LOCAL_OFFSET_MINUTES % 60:02d}", 0)
+             .when((hh <= 23) & (mm <= 59), (F.lit(LOCAL_OFFSET_MINUTES) - sign * (hh * 60 + mm)) * 60))
+    return F.when(eta.rlike(ISO_DATETIME),
+                  F.when(eta.endswith("Z"), F.lit(local))
+                  .when(F.substring(tail, 1, 1).isin("+", "-"), zoned)
+                  .otherwise(F.lit(0)))
+
+
+def eta_seconds_after(eta: Column, poll_text: Column) -> Column:
+    """Whole seconds from the poll time ('YYYY-MM-DD HH:MM:SS') to the ETA in local
+    time; NULL if the ETA is unreadable."""
+    return wall_seconds(eta) + eta_local_offset_seconds(eta) - wall_seconds(poll_text)
 
 
 def eta_wall_time(eta: Column) -> Column:
     """Wall-clock part of a readable ETA as TIMESTAMP_NTZ (fraction dropped), else NULL."""
-    text = F.when(eta.rlike(ISO_DATETIME),
-                  F.concat(F.regexp_extract(eta, ISO_DATETIME, 1), F.lit(" "),
-                           F.regexp_extract(eta, ISO_DATETIME, 2)))
+    text = F.when(eta.rlike(ISO_DATETIME) & wall_seconds(eta).isNotNull(),
+                  F.concat(F.substring(eta, 1, 10), F.lit(" "), F.substring(eta, 12, 8)))
     return text.try_cast("timestamp_ntz")
 
 
-def eta_seconds_after(eta: Column, poll_ts: Column) -> Column:
-    """Whole seconds from the poll time to the ETA in local time; NULL if unreadable."""
-    return seconds_between(eta_wall_time(eta), poll_ts) + eta_local_offset_seconds(eta)
-
-
 def eta_local_time(eta: Column) -> Column:
     """Readable ETA in local wall-clock time (TIMESTAMP_NTZ), else NULL."""
     return eta_wall_time(eta) + F.make_dt_interval(
@@ -113,13 +128,12 @@ def eta_local_time(eta: Column) -> Column:
 
 def eta_form(eta: Column) -> Column:
     """Spelling of an ETA: offset, utc, local_fraction, local or invalid."""
-    readable = eta_wall_time(eta).isNotNull() & eta_local_offset_seconds(eta).isNotNull()
-    zone = F.regexp_extract(eta, ISO_DATETIME, 4)
-    fraction = F.regexp_extract(eta, ISO_DATETIME, 3)
+    readable = wall_seconds(eta).isNotNull() & eta_local_offset_seconds(eta).isNotNull()
+    tail = F.substring(eta, -6, 6)
     return (F.when(~F.coalesce(readable, F.lit(False)), "invalid")
-            .when(zone == "Z", "utc")
-            .when(zone != "", "offset")
-            .when(fraction != "", "local_fraction")
+            .when(eta.endswith("Z"), "utc")
+            .when(F.substring(tail, 1, 1).isin("+", "-"), "offset")
+            .when(F.substring(eta, 20, 1) == ".", "local_fraction")
             .otherwise("local"))
 
 

@@ -24,7 +24,7 @@ SNAPSHOT_KEY = ["date", "bus_stop_code", "fetch_timestamp", "source_file", "serv
 _PAYLOAD = [c for c in OBSERVATION_COLUMNS if c not in DEDUP_KEY]
 
 
-def dedup_observations(obs: DataFrame) -> DataFrame:
+def dedup_observations(obs: DataFrame, full: bool = True) -> DataFrame:
     """Keep one observation per (stop, poll time, service, operator, rank).
 
     The survivor has the lowest source_file, then the lowest service_position, then
@@ -32,12 +32,17 @@ def dedup_observations(obs: DataFrame) -> DataFrame:
     remaining fields only break exact ties.  NULL keys group as one value.  This is
     an aggregation, so identical copies collapse map-side before the shuffle even
     when one poll was landed very many times.
+
+    With ``full=False`` only the fields the snapshots use are kept (monitored and the
+    coordinates come back NULL), which lets the scan skip those nested columns.
     """
+    tail = ([F.col("monitored").alias("k6"), F.col("latitude").alias("k7"),
+             F.col("longitude").alias("k8")] if full else
+            [F.lit(None).cast("string").alias(k) for k in ("k6", "k7", "k8")])
     order = F.struct(
         F.col("source_file").alias("k1"), F.col("service_position").alias("k2"),
         F.col("estimated_arrival_str").alias("k3"), F.col("load").isNull().alias("k4"),
-        F.col("load").alias("k5"), F.col("monitored").alias("k6"),
-        F.col("latitude").alias("k7"), F.col("longitude").alias("k8"))
+        F.col("load").alias("k5"), *tail)
     best = obs.groupBy(*DEDUP_KEY).agg(F.min(order).alias("best"))
     return best.select(
         "date", "fetch_timestamp", F.col("best.k1").alias("source_file"),
@@ -58,10 +63,10 @@ def pivot_snapshots(kept: DataFrame) -> DataFrame:
 
     An absent rank gives NULL ETA and NULL load; an unreadable ETA gives a NULL ETA.
     """
-    poll_ts = F.col("fetch_timestamp").cast("timestamp_ntz")
     prepared = kept.select(
         *SNAPSHOT_KEY, "bus_rank",
-        seconds_to_hundredths(eta_seconds_after(F.col("estimated_arrival_str"), poll_ts))
+        seconds_to_hundredths(eta_seconds_after(F.col("estimated_arrival_str"),
+                                                F.col("fetch_timestamp")))
         .alias("eta_h"),
         load_code(F.col("load")).alias("load_code"))
     aggs = []
@@ -76,7 +81,7 @@ def pivot_snapshots(kept: DataFrame) -> DataFrame:
 
 def snapshots(obs: DataFrame) -> DataFrame:
     """Observations -> internal snapshot rows, clustered by series."""
-    return pivot_snapshots(cluster_by_series(dedup_observations(obs)))
+    return pivot_snapshots(cluster_by_series(dedup_observations(obs, full=False)))
 
 
 def snapshot_columns() -> list:

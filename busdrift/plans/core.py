@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from busdrift.operators.kpis import daily_kpis as kpis_of
 from busdrift.operators.matching import match_snapshots, matched_view
-from busdrift.operators.observations import observations
+from busdrift.operators.observations import KPI_SLOT_FIELDS, observations
 from busdrift.operators.snapshots import snapshot_view, snapshots
 from busdrift.plans import sql_fragments as q
 from busdrift.session import run_folder
@@ -19,9 +19,14 @@ def polls_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_polls(spark, f"{tables_dir}/arrival_polls.parquet")
 
 
+def snapshots_of(polls: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Internal snapshots of landed polls; only ETA and load of each slot are read."""
+    return snapshots(observations(polls, as_of, KPI_SLOT_FIELDS))
+
+
 def matched_of(polls: DataFrame, as_of: str | None = None) -> DataFrame:
     """Internal matched snapshots (hundredths) of landed polls."""
-    return match_snapshots(snapshots(observations(polls, as_of)))
+    return match_snapshots(snapshots_of(polls, as_of))
 
 
 def kpis_from_polls(polls: DataFrame, as_of: str | None = None) -> DataFrame:
@@ -47,7 +52,7 @@ def service_snapshot_store(spark: SparkSession, tables_dir: str, as_of: str | No
                            out: str | None = None) -> DataFrame:
     """Deduplicate and pivot observations into the date-partitioned snapshot table."""
     out = out or run_folder(spark, "service_snapshot_store")
-    snaps = snapshot_view(snapshots(observations(polls_table(spark, tables_dir), as_of)))
+    snaps = snapshot_view(snapshots_of(polls_table(spark, tables_dir), as_of))
     write_by_date(snaps, out)
     return read_table(spark, out, schemas.SNAPSHOTS)
 

@@ -10,7 +10,7 @@ from busdrift.operators.kpis import SHORT_MEASURES, report_order
 from busdrift.operators.observations import observations
 from busdrift.operators.snapshots import dedup_observations, snapshots
 from busdrift.plans import sql_fragments as q
-from busdrift.plans.core import kpis_from_polls, matched_of, polls_table
+from busdrift.plans.core import snapshots_of, kpis_from_polls, matched_of, polls_table
 
 
 def _matched(spark, tables_dir):
@@ -18,7 +18,7 @@ def _matched(spark, tables_dir):
 
 
 def _snaps(spark, tables_dir):
-    return snapshots(observations(polls_table(spark, tables_dir)))
+    return snapshots_of(polls_table(spark, tables_dir))
 
 
 def _kpis(spark, tables_dir):

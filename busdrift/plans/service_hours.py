@@ -16,7 +16,7 @@ from busdrift.operators.matching import match_snapshots
 from busdrift.operators.observations import observations
 from busdrift.operators.snapshots import snapshot_view, snapshots
 from busdrift.plans import sql_fragments as q
-from busdrift.plans.core import polls_table, store_kpis
+from busdrift.plans.core import snapshots_of, polls_table, store_kpis
 from busdrift.session import run_folder
 from busdrift.sources.polls import snapshot_scan, with_poll_time
 from busdrift.sources.sinks import read_table, write_table
@@ -109,14 +109,14 @@ def gated_daily_kpis(spark: SparkSession, tables_dir: str, start_date: str | Non
                      end_date: str | None = None, out: str | None = None) -> DataFrame:
     """Daily KPIs from only the polls made inside their stop's service window."""
     gated = gated_polls(spark, tables_dir, start_date, end_date).where("in_window")
-    kpis = kpis_of(match_snapshots(snapshots(observations(gated))))
+    kpis = kpis_of(match_snapshots(snapshots_of(gated)))
     return store_kpis(spark, kpis, out or run_folder(spark, "gated_daily_kpis"))
 
 
 def observed_service_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last predicted bus of each service at a stop per day, beside the
     timetable's first and last bus for that day type."""
-    snaps = snapshot_view(snapshots(observations(polls_table(spark, tables_dir))))
+    snaps = snapshot_view(snapshots_of(polls_table(spark, tables_dir)))
     seen = (snaps.where(F.col("bus1_eta").isNotNull())
             .groupBy("date", "bus_stop_code", "service_no", "operator")
             .agg(F.min("fetch_timestamp_ts").alias("observed_first"),
@@ -133,7 +133,7 @@ def observed_service_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unrouted_services(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Services seen at a stop that the timetable does not place there."""
-    snaps = snapshot_view(snapshots(observations(polls_table(spark, tables_dir))))
+    snaps = snapshot_view(snapshots_of(polls_table(spark, tables_dir)))
     seen = snaps.groupBy("bus_stop_code", "service_no", "operator").agg(
         F.count(F.lit(1)).alias("snapshots"), F.min("date").alias("first_date"))
     routed = routes_table(spark, tables_dir).select(
@@ -150,7 +150,7 @@ def silent_services(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("BusStopCode").alias("bus_stop_code"), F.col("ServiceNo").alias("service_no"),
         F.col("Operator").alias("operator")).distinct()
     expected = polled.join(routed, "bus_stop_code")
-    seen = snapshots(observations(polls)).select(
+    seen = snapshots_of(polls).select(
         "date", "bus_stop_code", "service_no", "operator").distinct()
     cond = [expected[c].eqNullSafe(seen[c]) for c in ("date", "bus_stop_code", "service_no",
                                                        "operator")]

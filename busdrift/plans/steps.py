@@ -111,7 +111,7 @@ def eta_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def minutes_to_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minutes from each poll to each predicted arrival, rounded to 2 decimals."""
-    poll = F.col("fetch_timestamp").cast("timestamp_ntz")
+    poll = F.col("fetch_timestamp")
     return _obs(spark, tables_dir).select(
         *ob.OBSERVATION_COLUMNS[:8], "estimated_arrival_str",
         as_value(seconds_to_hundredths(eta_seconds_after(F.col("estimated_arrival_str"), poll)))
