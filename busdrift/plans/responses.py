@@ -101,3 +101,30 @@ gated AS (
   WHERE coalesce(rscan.requested_at BETWEEN {_G['window_start']} AND {_G['window_end']}, false))
 {q.matched_from('gated')}{q.DAILY_KPI_CTE}
 SELECT * FROM kpis"""
+
+
+def response_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Poller health per stop and day: attempts, failures, retries that succeeded and
+    response times in milliseconds."""
+    from busdrift.functions.rounding import as_value, ratio_hundredths
+    r = responses_table(spark, tables_dir)
+    micros = ((F.col("received_at") - F.col("requested_at")).cast("decimal(20,6)")
+              * 1_000_000).cast("long")
+    g = r.groupBy(F.col("requested_at").cast("date").alias("date"), "bus_stop_code").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(F.col("status_code").isNull() | (F.col("status_code") != 200)).alias("failures"),
+        F.count_if((F.col("attempt") == 2) & (F.col("status_code") == 200)).alias("retried_ok"),
+        F.sum(micros).alias("_us"), F.count(micros).alias("_n"), F.max(micros).alias("_max"))
+    return g.select("date", "bus_stop_code", "attempts", "failures", "retried_ok",
+                    as_value(ratio_hundredths(F.col("_us"), F.col("_n") * 10)).alias("avg_latency_ms"),
+                    F.floor(F.col("_max") / 1000).cast("long").alias("max_latency_ms"))
+
+
+RESPONSE_LATENCY_REPORT_SQL = f"""WITH l AS (
+  SELECT *, epoch_us(received_at) - epoch_us(requested_at) AS us FROM arrival_responses)
+SELECT CAST(requested_at AS DATE) AS date, bus_stop_code, CAST(count(*) AS BIGINT) AS attempts,
+  CAST(count(*) FILTER (WHERE status_code IS NULL OR status_code <> 200) AS BIGINT) AS failures,
+  CAST(count(*) FILTER (WHERE attempt = 2 AND status_code = 200) AS BIGINT) AS retried_ok,
+  {q.V(q.R('sum(us)', '10 * count(us)'))} AS avg_latency_ms,
+  CAST(floor(max(us) / 1000) AS BIGINT) AS max_latency_ms
+FROM l GROUP BY ALL"""

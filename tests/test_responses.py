@@ -14,7 +14,7 @@ from busdrift.sources.polls import read_envelopes
 from tests.conftest import assert_same_as_sql, data_dir, rows_of
 
 JOBS = ["arrival_response_validation", "snapshot_landing", "response_observations",
-        "gated_landing_kpis"]
+        "gated_landing_kpis", "response_latency_report"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
