@@ -89,10 +89,14 @@ def incremental_kpis_batch(spark: SparkSession, store: str, kpis: str,
     """The work of one batch of ``start_incremental_kpis``; safe to run twice."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        dates = _dates_of(batch, as_of)
-        if not dates:
-            return
-        _store_batch(batch, batch_id, store, as_of)
+        batch = batch.persist()
+        try:
+            dates = _dates_of(batch, as_of)
+            if not dates:
+                return
+            _store_batch(batch, batch_id, store, as_of)
+        finally:
+            batch.unpersist()
         day_obs = _store(spark, store).where(F.col("date").isin(dates))
         write_by_date(daily_kpis(match_snapshots(snapshots(day_obs))), kpis)
 
