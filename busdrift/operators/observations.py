@@ -30,6 +30,8 @@ def explode_services(polls: DataFrame, as_of: str | None = None,
     in ``slot_fields`` are read: each is taken as its own array of the list and the
     arrays are zipped, so the Parquet scan reads just those nested columns.
     """
+    if tuple(slot_fields) == SLOT_FIELDS:
+        return _explode_whole_slots(polls, as_of)
     svc = "data.Services"
     names = ["service_no", "operator"]
     fields = [F.col(f"{svc}.ServiceNo").alias("service_no"),
@@ -40,24 +42,42 @@ def explode_services(polls: DataFrame, as_of: str | None = None,
             fields.append(F.col(f"{svc}.{name}.{f}").alias(names[-1]))
     # Poll time and the leaf arrays are computed in one projection right above the
     # scan, where nested column pruning sees exactly which fields are used.
-    if "fetch_timestamp" in polls.columns:
-        leaves = polls.select("date", "fetch_timestamp", "source_file", "bus_stop_code", *fields)
-    else:
-        fetch_timestamp, _ = resolve_poll_time(
-            F.col("ingestion_timestamp"), F.col("source_file"), fallback_time(as_of))
-        leaves = polls.select(fetch_timestamp.alias("fetch_timestamp"), "source_file",
-                              "bus_stop_code", *fields).withColumn(
-            "date", F.substring("fetch_timestamp", 1, 10))
-    keys = ["date", "fetch_timestamp", "source_file", "bus_stop_code"]
+    leaves = _timed(polls, as_of, fields)
     return leaves.select(
-        *keys, F.posexplode(F.arrays_zip(*names)).alias("service_position", "svc")
+        *KEYS, F.posexplode(F.arrays_zip(*names)).alias("service_position", "svc")
     ).select(
-        *keys, F.col("service_position").cast("long").alias("service_position"),
+        *KEYS, F.col("service_position").cast("long").alias("service_position"),
         "svc.service_no", "svc.operator",
         *[F.struct(*[F.col(f"svc.s{r}_{f}").alias(_OUT[f]) for f in slot_fields]).alias(f"slot{r}")
           for r in (1, 2, 3)])
 
 
+KEYS = ["date", "fetch_timestamp", "source_file", "bus_stop_code"]
+
+
+def _timed(polls: DataFrame, as_of: str | None, extra: list) -> DataFrame:
+    """Keys with the resolved poll time, plus ``extra`` columns, in one projection."""
+    if "fetch_timestamp" in polls.columns:
+        return polls.select(*KEYS, *extra)
+    fetch_timestamp, _ = resolve_poll_time(
+        F.col("ingestion_timestamp"), F.col("source_file"), fallback_time(as_of))
+    return polls.select(fetch_timestamp.alias("fetch_timestamp"), "source_file",
+                        "bus_stop_code", *extra).withColumn(
+        "date", F.substring("fetch_timestamp", 1, 10))
+
+
+def _explode_whole_slots(polls: DataFrame, as_of: str | None) -> DataFrame:
+    """All slot fields are wanted: explode the service structs as they are."""
+    timed = _timed(polls, as_of, [F.col("data.Services").alias("_services")])
+    return timed.select(
+        *KEYS, F.posexplode("_services").alias("service_position", "svc")
+    ).select(
+        *KEYS, F.col("service_position").cast("long").alias("service_position"),
+        F.col("svc.ServiceNo").alias("service_no"), F.col("svc.Operator").alias("operator"),
+        *[F.struct(*[F.col(f"svc.{name}.{f}").alias(_OUT[f]) for f in SLOT_FIELDS])
+          .alias(f"slot{r}") for r, name in enumerate(SLOT_NAMES, start=1)])
+
+
 def unpivot_slots(services: DataFrame) -> DataFrame:
     """Turn the three slots of each service into ranks 1, 2, 3 (all slots kept)."""
     keys = [c for c in services.columns if c not in ("slot1", "slot2", "slot3")]
