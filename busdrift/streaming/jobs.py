@@ -9,11 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from busdrift.operators.kpis import daily_kpis
 from busdrift.operators.matching import match_snapshots
-from busdrift.operators.observations import observations
+from busdrift.operators.observations import KPI_SLOT_FIELDS, observations
+from busdrift.operators.service_hours import broadcast_if_small
 from busdrift.operators.snapshots import snapshot_columns, snapshots
 from busdrift.functions.timeparse import timestamp_text
 from busdrift.session import checkpoint_root
 from busdrift.sources import schemas
+from busdrift.sources.schemas import SERIES_KEY
 from busdrift.sources.polls import snapshot_scan, with_poll_time
 from busdrift.sources.sinks import read_table, write_by_date
 
@@ -50,8 +52,12 @@ def _run(stream: DataFrame, fn, checkpoint: str, available_now: bool = True) ->
 
 
 def _store_batch(batch: DataFrame, batch_id: int, store: str, as_of: str | None) -> None:
-    """Observations of one batch into the store, under its batch id (idempotent)."""
+    """Observations of one batch into the store, under its batch id (idempotent).
+
+    Files are sorted by series so that reads of a few series skip most row groups.
+    """
     obs = observations(batch, as_of).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    obs = obs.sortWithinPartitions("date", "batch_id", *SERIES_KEY)
     write_by_date(obs, store, partition_cols=("date", "batch_id"))
 
 
@@ -86,7 +92,15 @@ def read_observation_table(spark: SparkSession, table: str) -> DataFrame:
 
 def incremental_kpis_batch(spark: SparkSession, store: str, kpis: str,
                            as_of: str | None = None):
-    """The work of one batch of ``start_incremental_kpis``; safe to run twice."""
+    """The work of one batch of ``start_incremental_kpis``; safe to run twice.
+
+    KPIs, matching and the duplicate rule all stay within one series (date, stop,
+    service, operator), so a batch can only change the series it contains.  Those
+    series are recomputed from every stored observation of their dates; the rest of
+    each touched date is carried over from the KPI table, and the touched dates are
+    rewritten whole.  The expensive part therefore grows with the batch, not the day.
+    """
+    checkpoint_root(spark)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -95,14 +109,34 @@ def incremental_kpis_batch(spark: SparkSession, store: str, kpis: str,
             if not dates:
                 return
             _store_batch(batch, batch_id, store, as_of)
+            touched = (observations(batch, as_of, KPI_SLOT_FIELDS)
+                       .select(*[F.col(k).alias(f"_{k}") for k in SERIES_KEY]).distinct()
+                       .checkpoint(eager=True))
         finally:
             batch.unpersist()
         day_obs = _store(spark, store).where(F.col("date").isin(dates))
-        write_by_date(daily_kpis(match_snapshots(snapshots(day_obs))), kpis)
+        series_obs = day_obs.join(broadcast_if_small(touched), _same_series(day_obs, touched),
+                                  "left_semi")
+        fresh = daily_kpis(match_snapshots(snapshots(series_obs)))
+        if path_exists(spark, kpis):
+            current = read_kpi_table(spark, kpis).where(F.col("date").isin(dates))
+            kept = current.join(broadcast_if_small(touched), _same_series(current, touched),
+                                "left_anti")
+            fresh = kept.unionByName(fresh.select(*kept.columns)).checkpoint(eager=True)
+        write_by_date(fresh, kpis)
 
     return each
 
 
+def _same_series(left: DataFrame, right: DataFrame) -> F.Column:
+    """Null-safe equality of the series key; ``right`` carries it as _-prefixed names."""
+    cond = None
+    for k in SERIES_KEY:
+        c = left[k].eqNullSafe(right[f"_{k}"])
+        cond = c if cond is None else cond & c
+    return cond
+
+
 def start_incremental_kpis(spark: SparkSession, source: str, store: str, kpis: str,
                            checkpoint: str, fmt: str = "parquet", as_of: str | None = None,
                            available_now: bool = True) -> StreamingQuery:
