@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from busdrift.operators.kpis import daily_kpis
+from busdrift.operators.matching import match_snapshots
+from busdrift.operators.observations import KPI_SLOT_FIELDS, observations
+from busdrift.operators.service_hours import broadcast_if_small
+from busdrift.operators.snapshots import snapshots
 from busdrift.plans import sql_fragments as q
 from busdrift.plans.core import kpis_from_polls, polls_table, store_kpis
 from busdrift.session import run_folder
@@ -53,10 +58,27 @@ def _late(close_hours: float):
 
 def late_file_kpi_changes(spark: SparkSession, tables_dir: str,
                           close_hours: float = 3) -> DataFrame:
-    """KPI rows that late files change: on-time figures against repaired ones."""
+    """KPI rows that late files change: on-time figures against repaired ones.
+
+    Only a series (date, stop, service, operator) that a late file contributes to can
+    change, so both sides are computed for those series alone.
+    """
     polls = with_poll_time(polls_table(spark, tables_dir))
-    on_time = kpis_from_polls(polls.where(~_late(close_hours))).alias("a")
-    repaired = kpis_from_polls(polls).alias("b")
+    late = _late(close_hours)
+    touched = (observations(polls.where(late), slot_fields=KPI_SLOT_FIELDS)
+               .select(*[F.col(k).alias(f"_{k}") for k in KEY]).distinct())
+    touched = broadcast_if_small(touched)
+
+    def side(rows):
+        obs = observations(rows, slot_fields=KPI_SLOT_FIELDS)
+        cond = None
+        for k in KEY:
+            c = obs[k].eqNullSafe(touched[f"_{k}"])
+            cond = c if cond is None else cond & c
+        return daily_kpis(match_snapshots(snapshots(obs.join(touched, cond, "left_semi"))))
+
+    on_time = side(polls.where(~late)).alias("a")
+    repaired = side(polls).alias("b")
     cond = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in KEY]
     j = on_time.join(repaired, cond, "full")
     measures = [n for n, _ in schemas.KPI_MEASURES]
