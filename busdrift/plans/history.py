@@ -38,18 +38,40 @@ def default_cutoff(spark: SparkSession, tables_dir: str) -> str:
 def kpi_history_merge(spark: SparkSession, tables_dir: str, cutoff: str | None = None,
                       out: str | None = None) -> DataFrame:
     """Build the history from files landed up to ``cutoff``, then merge the files
-    landed after it: every date they touch is recomputed from all its polls."""
+    landed after it, replacing every date they touch.
+
+    Within a touched date only the series (stop, service, operator) that new files
+    contribute to can change, so those are recomputed from all polls of the date and
+    the date's other rows are carried over; each touched date is then rewritten whole.
+    """
     cutoff = cutoff or default_cutoff(spark, tables_dir)
     out = out or run_folder(spark, "kpi_history")
     polls = with_poll_time(polls_table(spark, tables_dir))
     landed_by = F.col("file_mtime") <= F.lit(cutoff).cast("timestamp_ntz")
     store_kpis(spark, kpis_from_polls(polls.where(landed_by)), out)
-    touched = polls.where(~landed_by).select("date").distinct()
-    refreshed = kpis_from_polls(polls.join(F.broadcast(touched), "date", "left_semi"))
-    ks.merge_dates(refreshed, out)
+    dates = [r[0] for r in polls.where(~landed_by).select("date").distinct().collect()]
+    if not dates:
+        return read_table(spark, out, schemas.DAILY_KPIS)
+    touched = broadcast_if_small(
+        observations(polls.where(~landed_by), slot_fields=KPI_SLOT_FIELDS)
+        .select(*[F.col(k).alias(f"_{k}") for k in KEY]).distinct())
+    obs = observations(polls.where(F.col("date").isin(dates)), slot_fields=KPI_SLOT_FIELDS)
+    fresh = daily_kpis(match_snapshots(snapshots(obs.join(touched, _same(obs, touched),
+                                                          "left_semi"))))
+    current = read_table(spark, out, schemas.DAILY_KPIS).where(F.col("date").isin(dates))
+    kept = current.join(touched, _same(current, touched), "left_anti")
+    ks.merge_dates(kept.unionByName(fresh.select(*kept.columns)).checkpoint(eager=True), out)
     return read_table(spark, out, schemas.DAILY_KPIS)
 
 
+def _same(left: DataFrame, right: DataFrame):
+    cond = None
+    for k in KEY:
+        c = left[k].eqNullSafe(right[f"_{k}"])
+        cond = c if cond is None else cond & c
+    return cond
+
+
 def _late(close_hours: float):
     close = (F.date_add(F.col("date").cast("date"), 1).cast("timestamp_ntz")
              + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(int(round(close_hours * 60)))))
@@ -71,11 +93,8 @@ def late_file_kpi_changes(spark: SparkSession, tables_dir: str,
 
     def side(rows):
         obs = observations(rows, slot_fields=KPI_SLOT_FIELDS)
-        cond = None
-        for k in KEY:
-            c = obs[k].eqNullSafe(touched[f"_{k}"])
-            cond = c if cond is None else cond & c
-        return daily_kpis(match_snapshots(snapshots(obs.join(touched, cond, "left_semi"))))
+        return daily_kpis(match_snapshots(snapshots(obs.join(touched, _same(obs, touched),
+                                                             "left_semi"))))
 
     on_time = side(polls.where(~late)).alias("a")
     repaired = side(polls).alias("b")
