@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from busdrift.operators import reports as r
+from busdrift.operators.chains import prediction_errors, trip_chains
 from busdrift.operators.kpis import SHORT_MEASURES, report_order
 from busdrift.operators.observations import observations
-from busdrift.operators.snapshots import dedup_observations, snapshots
+from busdrift.operators.snapshots import dedup_observations
 from busdrift.plans import sql_fragments as q
 from busdrift.plans.core import snapshots_of, kpis_from_polls, matched_of, polls_table
 
@@ -288,13 +289,11 @@ FROM a JOIN k ON a.date = k.date AND a.bus_stop_code IS NOT DISTINCT FROM k.bus_
 
 def bus_trip_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per predicted bus followed across consecutive polls."""
-    from busdrift.operators.chains import trip_chains
     return trip_chains(_matched(spark, tables_dir))
 
 
 def prediction_error_by_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far earlier predictions of each followed bus missed its last one, by horizon."""
-    from busdrift.operators.chains import prediction_errors
     return prediction_errors(_matched(spark, tables_dir))
 
 

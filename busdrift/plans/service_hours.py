@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from busdrift.functions.categories import day_type
+from busdrift.functions.rounding import as_value, pct_hundredths
 from busdrift.operators import service_hours as sh
 from busdrift.operators.kpis import daily_kpis as kpis_of
 from busdrift.operators.matching import match_snapshots
-from busdrift.operators.observations import observations
-from busdrift.operators.snapshots import snapshot_view, snapshots
+from busdrift.operators.snapshots import snapshot_view
 from busdrift.plans import sql_fragments as q
 from busdrift.plans.core import snapshots_of, polls_table, store_kpis
 from busdrift.session import run_folder
 from busdrift.sources.polls import snapshot_scan, with_poll_time
+from busdrift.sources.routes import read_route_pages
 from busdrift.sources.sinks import read_table, write_table
 
 WINDOWS = T.StructType([
@@ -32,7 +34,6 @@ WINDOWS = T.StructType([
 
 
 def routes_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from busdrift.sources.routes import read_route_pages
     return sh.route_rows(read_route_pages(spark, f"{tables_dir}/route_pages.parquet"))
 
 
@@ -96,7 +97,6 @@ def poll_service_gate(spark: SparkSession, tables_dir: str, start_date: str | No
 
 def gate_pass_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stop and day: distinct polls inside and outside the window."""
-    from busdrift.functions.rounding import as_value, pct_hundredths
     gate = poll_service_gate(spark, tables_dir)
     return (gate.groupBy(F.substring("fetch_timestamp", 1, 10).alias("date"), "bus_stop_code")
             .agg(F.count(F.lit(1)).alias("polls"),
@@ -124,7 +124,6 @@ def observed_service_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     tt = sh.service_timetable(routes_table(spark, tables_dir))
     joined = seen.join(tt, ["bus_stop_code", "service_no", "operator"], "left")
     dt = F.col("date").cast("date")
-    from busdrift.functions.categories import day_type
     return joined.select(
         "date", "bus_stop_code", "service_no", "operator", "observed_first", "observed_last",
         sh.pick_day_type(day_type(dt), "first").alias("timetable_first_minutes"),
