@@ -38,7 +38,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def read_poll_stream(spark: SparkSession, path: str, fmt: str = "parquet",
                      max_files_per_trigger: int = 1) -> DataFrame:
-    """Poll files as a stream, oldest modification time first."""
+    """Poll files as a stream, oldest modification time first.
+
+    ``fmt="parquet"`` reads files of landed-poll rows; ``fmt="json"`` reads the JSON
+    Lines envelopes the landing job writes (partitioned by date), taking the landing
+    time from the envelope's request time or else the file's modification time.
+    """
+    if fmt == "json":
+        env = (spark.readStream.schema(schemas.ENVELOPE)
+               .option("maxFilesPerTrigger", max_files_per_trigger).json(path))
+        landed = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+        return env.select(
+            "source_file", "ingestion_timestamp", "bus_stop_code",
+            F.coalesce(F.col("requested_at").try_cast("timestamp_ntz"), landed).alias("file_mtime"),
+            "data")
     reader = (spark.readStream.schema(schemas.POLLS)
               .option("maxFilesPerTrigger", max_files_per_trigger))
     return reader.format(fmt).load(path)

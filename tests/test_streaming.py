@@ -102,3 +102,20 @@ def test_poll_counts_count_late_rows(spark):
         n, polls = want.get((r.bus_stop_code, start), (0, set()))
         want[(r.bus_stop_code, start)] = (n + 1, polls | {r.fetch_timestamp})
     assert got == {k: (n, len(p)) for k, (n, p) in want.items()}
+
+
+def test_incremental_kpis_over_landed_envelopes(spark):
+    from busdrift.plans.core import kpis_from_polls
+    from busdrift.plans.responses import responses_table
+    from busdrift.sources import responses as rs
+    from busdrift.sources.polls import read_envelopes
+    from tests.conftest import data_dir
+    folder = tempfile.mkdtemp(prefix="landed-stream-")
+    landing = os.path.join(folder, "landed")
+    rs.land(responses_table(spark, data_dir("sf0.001")), landing)
+    run = os.path.join(folder, "run")
+    jobs.start_incremental_kpis(spark, landing, f"{run}/obs", f"{run}/kpis", f"{run}/ck",
+                                fmt="json").awaitTermination()
+    want = rows_of(kpis_from_polls(read_envelopes(spark, landing)))
+    assert want
+    assert rows_of(jobs.read_kpi_table(spark, f"{run}/kpis")) == want
