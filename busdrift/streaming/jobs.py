@@ -118,15 +118,16 @@ def incremental_kpis_batch(spark: SparkSession, store: str, kpis: str,
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            dates = _dates_of(batch, as_of)
-            if not dates:
-                return
             _store_batch(batch, batch_id, store, as_of)
             touched = (observations(batch, as_of, KPI_SLOT_FIELDS)
                        .select(*[F.col(k).alias(f"_{k}") for k in SERIES_KEY]).distinct()
                        .checkpoint(eager=True))
         finally:
             batch.unpersist()
+        # a date whose polls carry no usable slot gains no series and keeps its KPIs
+        dates = [r[0] for r in touched.select("_date").distinct().collect()]
+        if not dates:
+            return
         day_obs = _store(spark, store).where(F.col("date").isin(dates))
         series_obs = day_obs.join(broadcast_if_small(touched), _same_series(day_obs, touched),
                                   "left_semi")
