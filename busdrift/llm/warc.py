@@ -25,16 +25,21 @@ _LANG = re.compile(r"""<html\b[^<>]*?\slang\s*=\s*["']?([\w-]+)""", re.I)
 _LINK = re.compile(r"""<a\s(?:[^<>]*?\s)?href\s*=\s*(?:"([^"<>]*)"|'([^'<>]*)'|([^\s"'<>]+))""", re.I)
 _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|nav|header|footer|title|blockquote|pre|td|th)\b[^<>]*>", re.I)
 _TAG = re.compile(r"<[a-zA-Z/!?][^<>]*>")
-_BLANKS = re.compile(r"[^\S\n]+")
-_LINES = re.compile(r" ?\n[ \n]*")
+_BLANKS = re.compile(r"[^\S\n]{2,}|[^\S\n ]")
+_LINES = re.compile(r" ?\n[ \n]+| \n")
 
 SCHEMA = ("warc_type string, record_id string, refers_to string, concurrent_to string, target_uri string, "
           "warc_date string, content_type string, block_digest string, source_digest string, content string, record string")
 
 
+def visible(page: str) -> str:
+    """The page without comments, scripts and styles."""
+    return _HIDDEN.sub(" ", page)
+
+
 def plain_text(page: str) -> str:
     """The visible text of an HTML page, one line per block."""
-    text = _TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page)))
+    text = _TAG.sub("", _BREAK.sub("\n", visible(page)))
     return _LINES.sub("\n", _BLANKS.sub(" ", html.unescape(text))).strip()
 
 
@@ -47,7 +52,7 @@ def _absolute(base: str, link: str) -> str:
 
 def outlinks(page: str, base: str) -> list[str]:
     """Absolute targets of the page's links, each once, in the order of the page."""
-    found = (next(filter(None, m), "") for m in _LINK.findall(_HIDDEN.sub(" ", page)))
+    found = (next(filter(None, m), "") for m in _LINK.findall(visible(page)))
     return [re.sub(r"\s", "%20", link) for link in dict.fromkeys(_absolute(base, x) for x in found if x)]
 
 
@@ -68,16 +73,17 @@ def _field(name: str, value: str | None) -> str:
 def _derive(row: dict) -> list[dict]:
     source, uri, payload = row["record_id"] or "", row["target_uri"] or "", row["payload"] or ""
     source_digest = row["payload_digest"] or digest(payload.encode())
-    title, lang = _TITLE.search(payload), _LANG.search(payload)
+    page = visible(payload)
+    title, lang = _TITLE.search(page), _LANG.search(page)
     about = "".join([
         _field("title", html.unescape(title[1]) if title else None), _field("language", lang and lang[1]),
         _field("source-payload-digest", source_digest),
         *[_field("source-http-header", line) for line in (row["http_headers"] or "").splitlines()],
-        *[_field("outlink", link) for link in outlinks(payload, uri)]])
+        *[_field("outlink", link) for link in outlinks(page, uri)]])
     ids = {kind: _record_id(source or f"{uri} {source_digest}", kind) for kind in ("metadata", "conversion")}
     out = []
     for kind, other, content_type, content in (("metadata", "conversion", "application/warc-fields", about),
-                                               ("conversion", "metadata", "text/plain; charset=utf-8", plain_text(payload))):
+                                               ("conversion", "metadata", "text/plain; charset=utf-8", plain_text(page))):
         block = content.encode()
         fields = {"WARC-Type": kind, "WARC-Record-ID": ids[kind], "WARC-Date": row["warc_date"], "WARC-Refers-To": row["record_id"],
                   "WARC-Concurrent-To": ids[other], "WARC-Target-URI": row["target_uri"], "WARC-Block-Digest": digest(block),
