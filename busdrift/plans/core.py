@@ -12,7 +12,7 @@ from busdrift.plans import sql_fragments as q
 from busdrift.session import run_folder
 from busdrift.sources import schemas
 from busdrift.sources.polls import read_polls
-from busdrift.sources.sinks import read_table, write_by_date
+from busdrift.sources.sinks import read_table, write_by_date, write_kpis
 
 
 def polls_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def kpis_from_polls(polls: DataFrame, as_of: str | None = None) -> DataFrame:
 
 def store_kpis(spark: SparkSession, kpis: DataFrame, out: str) -> DataFrame:
     """Write KPIs partitioned by date (replacing only dates present) and read them back."""
-    write_by_date(kpis, out)
+    write_kpis(kpis, out)
     return read_table(spark, out, schemas.DAILY_KPIS)
 
 

@@ -50,9 +50,7 @@ def gated_landing_kpis(spark: SparkSession, tables_dir: str, out: str | None = N
     out = out or run_folder(spark, "gated_landing")
     responses = responses_table(spark, tables_dir)
     rs.write_checks(rs.check_responses(responses), f"{out}/checks")
-    checks = rs.read_checks(spark, f"{out}/checks").where(F.col("verdict") == "ok")
-    ok = responses.join(checks.select("response_id"), "response_id", "left_semi")
-    gated = sh.gate_polls(ok, routes_table(spark, tables_dir),
+    gated = sh.gate_polls(rs.good_responses(responses), routes_table(spark, tables_dir),
                           poll_time=F.col("requested_at")).where("in_window")
     rs.land(gated.select(*responses.columns), f"{out}/landed")
     polls = read_envelopes(spark, f"{out}/landed")

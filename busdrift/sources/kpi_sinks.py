@@ -6,25 +6,28 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from busdrift.sources import schemas
-from busdrift.sources.sinks import read_table, write_by_date
+from busdrift.sources.sinks import read_table, write_by_date, write_kpis
 
-CSV_OPTIONS = {"header": "true", "nullValue": "", "emptyValue": ""}
+# NULL is an empty field and empty text a quoted one; spaces, quotes and line breaks stay.
+CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
+CSV_WRITE = CSV_OPTIONS | {"nullValue": "", "emptyValue": '""'}
+CSV_READ = CSV_OPTIONS | {"nullValue": "\u0001", "emptyValue": "", "multiLine": "true"}
 
 
 def write_kpi_csv(kpis: DataFrame, path: str) -> None:
     """Header CSV files, one folder per date; only the dates written are replaced.
 
-    Within a date the rows are written in report order, so each folder reads as the
-    daily report.
+    Rows are written in report order: a date's files, read by name, are the daily report.
     """
-    ordered = kpis.repartition("date").sortWithinPartitions(
-        "date", "service_no", "operator", "bus_stop_code")
-    write_by_date(ordered, path, fmt="csv", **CSV_OPTIONS)
+    order = ["date", "service_no", "operator", "bus_stop_code"]
+    ordered = kpis.repartitionByRange(*order).sortWithinPartitions(*order)
+    write_by_date(ordered, path, fmt="csv", **CSV_WRITE)
 
 
 def read_kpi_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the CSV report back with the KPI types; stop codes keep leading zeros."""
-    return read_table(spark, path, schemas.DAILY_KPIS, fmt="csv", **CSV_OPTIONS)
+    return read_table(spark, path, schemas.DAILY_KPIS, fmt="csv", **CSV_READ)
 
 
 def with_report_position(kpis: DataFrame) -> DataFrame:
@@ -42,4 +45,4 @@ def merge_dates(new_kpis: DataFrame, history_path: str) -> None:
     Each touched date's partition is rewritten whole, so keys gone from that date are
     deleted, new keys inserted and the rest updated; other dates are untouched.
     """
-    write_by_date(new_kpis, history_path)
+    write_kpis(new_kpis, history_path)

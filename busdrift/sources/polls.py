@@ -24,9 +24,9 @@ def read_envelopes(spark: SparkSession, path: str, day: str | None = None) -> Da
 
     ``file_mtime`` is the envelope's request time, or the file's modification time
     for envelopes without one.  With ``day``, only the ``date=day`` partition is read.
+    Fields of an unexpected type read as NULL.
     """
-    reader = spark.read.schema(schemas.ENVELOPE).option("mode", "FAILFAST")
-    df = reader.json(path)
+    df = spark.read.schema(schemas.ENVELOPE).json(path)
     if day is not None:
         df = df.where(F.col("date") == day)
     landed = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
@@ -36,6 +36,27 @@ def read_envelopes(spark: SparkSession, path: str, day: str | None = None) -> Da
         "data")
 
 
+def _raw_polls(documents: DataFrame, day: str | None) -> DataFrame:
+    name = F.col("_metadata.file_name")
+    return documents.where(name.startswith(day or "") & name.endswith(".json")).select(
+        name.alias("source_file"), "ingestion_timestamp", "bus_stop_code",
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_mtime"), "data")
+
+
+RAW_OPTIONS = {"multiLine": "true", "recursiveFileLookup": "true"}
+
+
+def read_raw_folder(spark: SparkSession, path: str, day: str | None = None) -> DataFrame:
+    """Read a poller's raw folder: one JSON document per file, named by poll time, over as
+    many lines as it likes.  With ``day``, only files whose name starts with it are read."""
+    return _raw_polls(spark.read.schema(schemas.RAW_POLL).options(**RAW_OPTIONS).json(path), day)
+
+
+def stream_raw_folder(spark: SparkSession, path: str, max_file_age: str = "36500d") -> DataFrame:
+    """The same folder as a stream of polls; no file is too old unless ``max_file_age`` says so."""
+    return _raw_polls(spark.readStream.schema(schemas.RAW_POLL).options(maxFileAge=max_file_age, **RAW_OPTIONS).json(path), None)
+
+
 def fallback_time(as_of: str | None) -> Column:
     """Time used for polls whose own time cannot be read.
 
@@ -62,7 +83,7 @@ def snapshot_scan(polls: DataFrame, as_of: str | None = None) -> DataFrame:
     return with_poll_time(polls, as_of).select(
         "source_file", "bus_stop_code", "file_mtime", "fetch_timestamp", "date",
         "time_source",
-        F.coalesce(F.size("data.Services"), F.lit(0)).cast("long").alias("service_count"))
+        F.coalesce(F.array_size("data.Services"), F.lit(0)).cast("long").alias("service_count"))
 
 
 def select_day(polls: DataFrame, day: str) -> DataFrame:

@@ -32,9 +32,15 @@ def _stripped(text: Column) -> Column:
 
 
 def verdict(status_code: Column, body: Column) -> Column:
-    """no_response, http_error, no_body, bad_json or ok."""
-    s = _stripped(body)
-    is_object = (F.try_parse_json(body).isNotNull() & s.startswith("{") & s.endswith("}"))
+    """no_response, http_error, no_body, bad_json or ok.
+
+    A parser stops after the first JSON value, so the body is read as the first of two
+    elements: anything after it moves or spoils the second.  An object that repeats a key
+    is still one complete object.
+    """
+    both = F.from_json(F.concat(F.lit("["), body, F.lit(',"<end>"]')), "array<string>")
+    whole = (F.array_size(both) == 2) & (F.get(both, 1) == "<end>")
+    is_object = F.coalesce(whole & _stripped(body).startswith("{"), F.lit(False))
     return (F.when(status_code.isNull(), "no_response")
             .when(status_code != 200, "http_error")
             .when(body.isNull() | (body == ""), "no_body")
@@ -99,9 +105,15 @@ def envelope_lines(responses: DataFrame) -> DataFrame:
 
 
 def land(responses: DataFrame, path: str) -> None:
-    """Store envelopes of good responses as JSON Lines, replacing only dates written."""
-    (envelope_lines(responses).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("date").text(path))
+    """Store envelopes of good responses as JSON Lines, by date and landing.
+
+    A landing is named by a digest of its responses, so it adds to what earlier ones
+    stored for the same dates, and landing the same responses again replaces itself.
+    """
+    digest = responses.agg(F.count("*"), F.expr("bit_xor(xxhash64(*))")).first()
+    lines = envelope_lines(responses).withColumn("landing", F.lit(f"{digest[0]}_{(digest[1] or 0) % 2**64:016x}"))
+    (lines.write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("date", "landing").text(path))
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:

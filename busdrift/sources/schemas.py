@@ -35,6 +35,11 @@ ENVELOPE = T.StructType([
     T.StructField("bus_stop_code", S), T.StructField("requested_at", S),
     T.StructField("data", PAYLOAD), T.StructField("date", S)])
 
+# One document of a poller's raw folder.
+RAW_POLL = T.StructType([
+    T.StructField("ingestion_timestamp", S), T.StructField("bus_stop_code", S),
+    T.StructField("data", PAYLOAD)])
+
 # One HTTP attempt of the poller.
 RESPONSES = T.StructType([
     T.StructField("response_id", L), T.StructField("bus_stop_code", S),

@@ -19,6 +19,12 @@ def write_by_date(df: DataFrame, path: str, fmt: str = "parquet",
      .partitionBy(*partition_cols).options(**options).format(fmt).save(path))
 
 
+def write_kpis(kpis: DataFrame, path: str) -> None:
+    """Replace the dates present in ``kpis``, each in few files: rows are gathered by date
+    first, and Spark splits dates that are too large for one task."""
+    write_by_date(kpis.hint("rebalance", "date"), path)
+
+
 def append_by_date(df: DataFrame, path: str, partition_cols: tuple[str, ...] = ("date",)) -> None:
     """Append rows, partitioned by date."""
     df.write.mode("append").partitionBy(*partition_cols).parquet(path)

@@ -10,14 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from busdrift.operators.kpis import daily_kpis
 from busdrift.operators.matching import match_snapshots
 from busdrift.operators.observations import KPI_SLOT_FIELDS, observations
-from busdrift.operators.service_hours import broadcast_if_small
 from busdrift.operators.snapshots import snapshot_columns, snapshots
 from busdrift.functions.timeparse import timestamp_text
 from busdrift.session import checkpoint_root
 from busdrift.sources import schemas
 from busdrift.sources.schemas import SERIES_KEY
 from busdrift.sources.polls import snapshot_scan, with_poll_time
-from busdrift.sources.sinks import read_table, write_by_date
+from busdrift.sources.sinks import read_table, write_by_date, write_kpis
 
 OBS_WITH_BATCH = schemas.T.StructType(
     list(schemas.OBSERVATIONS.fields) + [schemas.T.StructField("batch_id", schemas.L)])
@@ -27,6 +26,7 @@ BOARD = [schemas.SNAPSHOTS[n] for n in
           "bus1_eta", "bus2_eta", "bus3_eta", "bus1_load_category", "bus2_load_category",
           "bus3_load_category")]
 BOARD_BUCKETS = 16
+KEEP_ALL = "36500d"
 BOARD_SCHEMA = schemas.T.StructType(BOARD + [schemas.T.StructField("bucket", schemas.T.IntegerType())])
 
 
@@ -37,24 +37,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_poll_stream(spark: SparkSession, path: str, fmt: str = "parquet",
-                     max_files_per_trigger: int = 1) -> DataFrame:
+                     max_files_per_trigger: int | None = None, max_file_age: str = KEEP_ALL) -> DataFrame:
     """Poll files as a stream, oldest modification time first.
 
+    A batch takes every new file, or ``max_files_per_trigger`` of them.  Files older
+    than the newest one seen by more than ``max_file_age`` are ignored; the default
+    ignores none, for which Spark remembers the name of every file it has read, so few
+    large files are better than many small ones.
+
     ``fmt="parquet"`` reads files of landed-poll rows; ``fmt="json"`` reads the JSON
     Lines envelopes the landing job writes (partitioned by date), taking the landing
     time from the envelope's request time or else the file's modification time.
     """
+    options = {"maxFileAge": max_file_age}
+    if max_files_per_trigger:
+        options["maxFilesPerTrigger"] = max_files_per_trigger
     if fmt == "json":
-        env = (spark.readStream.schema(schemas.ENVELOPE)
-               .option("maxFilesPerTrigger", max_files_per_trigger).json(path))
+        env = spark.readStream.schema(schemas.ENVELOPE).options(**options).json(path)
         landed = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
         return env.select(
             "source_file", "ingestion_timestamp", "bus_stop_code",
             F.coalesce(F.col("requested_at").try_cast("timestamp_ntz"), landed).alias("file_mtime"),
             "data")
-    reader = (spark.readStream.schema(schemas.POLLS)
-              .option("maxFilesPerTrigger", max_files_per_trigger))
-    return reader.format(fmt).load(path)
+    return spark.readStream.schema(schemas.POLLS).options(**options).format(fmt).load(path)
 
 
 def _run(stream: DataFrame, fn, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -78,6 +83,13 @@ def _store(spark: SparkSession, store: str) -> DataFrame:
     return read_table(spark, store, OBS_WITH_BATCH).drop("batch_id")
 
 
+def _days(spark: SparkSession, store: str, dates: list[str]) -> DataFrame:
+    """Stored observations of some dates, listing no other date's folder."""
+    paths = [f"{store}/date={d}" for d in dates]
+    stored = spark.read.schema(OBS_WITH_BATCH).option("basePath", store).parquet(*paths)
+    return stored.select(*schemas.OBSERVATIONS.fieldNames())
+
+
 def _dates_of(batch: DataFrame, as_of: str | None) -> list[str]:
     """Distinct dates a batch's polls fall on (a handful per batch)."""
     return [r[0] for r in with_poll_time(batch, as_of).select("date").distinct().collect()]
@@ -85,13 +97,14 @@ def _dates_of(batch: DataFrame, as_of: str | None) -> list[str]:
 
 def start_observation_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
                              fmt: str = "parquet", as_of: str | None = None,
-                             available_now: bool = True) -> StreamingQuery:
+                             available_now: bool = True, max_files_per_trigger: int | None = None,
+                        max_file_age: str = KEEP_ALL) -> StreamingQuery:
     """Append each landed row's observations to ``table``, partitioned by date.
 
     The file sink's commit log makes every batch land exactly once, also across
     restarts; late files simply append to their own date.
     """
-    obs = observations(read_poll_stream(spark, source, fmt), as_of)
+    obs = observations(read_poll_stream(spark, source, fmt, max_files_per_trigger, max_file_age), as_of)
     writer = (obs.writeStream.format("parquet").partitionBy("date")
               .option("checkpointLocation", checkpoint).option("path", table))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -107,11 +120,9 @@ def incremental_kpis_batch(spark: SparkSession, store: str, kpis: str,
                            as_of: str | None = None):
     """The work of one batch of ``start_incremental_kpis``; safe to run twice.
 
-    KPIs, matching and the duplicate rule all stay within one series (date, stop,
-    service, operator), so a batch can only change the series it contains.  Those
-    series are recomputed from every stored observation of their dates; the rest of
-    each touched date is carried over from the KPI table, and the touched dates are
-    rewritten whole.  The expensive part therefore grows with the batch, not the day.
+    A batch's observations are stored under its id, and every date that gained some is
+    recomputed whole from that date's folders and replaced.  Dates whose polls carry no
+    usable slot gain nothing and keep their KPIs.
     """
     checkpoint_root(spark)
 
@@ -119,45 +130,23 @@ def incremental_kpis_batch(spark: SparkSession, store: str, kpis: str,
         batch = batch.persist()
         try:
             _store_batch(batch, batch_id, store, as_of)
-            touched = (observations(batch, as_of, KPI_SLOT_FIELDS)
-                       .select(*[F.col(k).alias(f"_{k}") for k in SERIES_KEY]).distinct()
-                       .checkpoint(eager=True))
+            dates = [r[0] for r in observations(batch, as_of, KPI_SLOT_FIELDS).select("date").distinct().collect()]
         finally:
             batch.unpersist()
-        # a date whose polls carry no usable slot gains no series and keeps its KPIs
-        dates = [r[0] for r in touched.select("_date").distinct().collect()]
-        if not dates:
-            return
-        day_obs = _store(spark, store).where(F.col("date").isin(dates))
-        series_obs = day_obs.join(broadcast_if_small(touched), _same_series(day_obs, touched),
-                                  "left_semi")
-        fresh = daily_kpis(match_snapshots(snapshots(series_obs)))
-        if path_exists(spark, kpis):
-            current = read_kpi_table(spark, kpis).where(F.col("date").isin(dates))
-            kept = current.join(broadcast_if_small(touched), _same_series(current, touched),
-                                "left_anti")
-            fresh = kept.unionByName(fresh.select(*kept.columns)).checkpoint(eager=True)
-        write_by_date(fresh, kpis)
+        if dates:
+            write_kpis(daily_kpis(match_snapshots(snapshots(_days(spark, store, dates)))), kpis)
 
     return each
 
 
-def _same_series(left: DataFrame, right: DataFrame) -> F.Column:
-    """Null-safe equality of the series key; ``right`` carries it as _-prefixed names."""
-    cond = None
-    for k in SERIES_KEY:
-        c = left[k].eqNullSafe(right[f"_{k}"])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def start_incremental_kpis(spark: SparkSession, source: str, store: str, kpis: str,
                            checkpoint: str, fmt: str = "parquet", as_of: str | None = None,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True, max_files_per_trigger: int | None = None,
+                        max_file_age: str = KEEP_ALL) -> StreamingQuery:
     """Keep daily KPIs current: after each batch, recompute every date its polls touch
     from all observations of that date received so far, and replace those dates."""
     each = incremental_kpis_batch(spark, store, kpis, as_of)
-    return _run(read_poll_stream(spark, source, fmt), each, checkpoint, available_now)
+    return _run(read_poll_stream(spark, source, fmt, max_files_per_trigger, max_file_age), each, checkpoint, available_now)
 
 
 def read_kpi_table(spark: SparkSession, kpis: str) -> DataFrame:
@@ -170,7 +159,8 @@ def _bucket(cols) -> F.Column:
 
 def start_arrival_board(spark: SparkSession, source: str, store: str, board: str,
                         checkpoint: str, fmt: str = "parquet", as_of: str | None = None,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, max_files_per_trigger: int | None = None,
+                        max_file_age: str = KEEP_ALL) -> StreamingQuery:
     """Maintain the latest next-three-bus prediction per (stop, service, operator).
 
     The board is stored in hash buckets of its key.  Each batch finds, for every key
@@ -180,7 +170,7 @@ def start_arrival_board(spark: SparkSession, source: str, store: str, board: str
     replaces a newer poll.
     """
     each = arrival_board_batch(spark, store, board, as_of)
-    return _run(read_poll_stream(spark, source, fmt), each, checkpoint, available_now)
+    return _run(read_poll_stream(spark, source, fmt, max_files_per_trigger, max_file_age), each, checkpoint, available_now)
 
 
 def arrival_board_batch(spark: SparkSession, store: str, board: str, as_of: str | None = None):
@@ -247,14 +237,15 @@ def window_start(poll: F.Column, window_minutes: int) -> F.Column:
 
 def start_poll_counts(spark: SparkSession, source: str, partials: str, checkpoint: str,
                       window_minutes: int = 10, fmt: str = "parquet", as_of: str | None = None,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True, max_files_per_trigger: int | None = None,
+                        max_file_age: str = KEEP_ALL) -> StreamingQuery:
     """Count landed files and distinct polls per stop in windows of poll time.
 
     Each batch stores its partial counts per (stop, window, poll time) under its batch
     id; the result sums the partials, so rows landing late are never dropped.
     """
     each = poll_counts_batch(partials, window_minutes, as_of)
-    return _run(read_poll_stream(spark, source, fmt), each, checkpoint, available_now)
+    return _run(read_poll_stream(spark, source, fmt, max_files_per_trigger, max_file_age), each, checkpoint, available_now)
 
 
 def poll_counts_batch(partials: str, window_minutes: int = 10, as_of: str | None = None):

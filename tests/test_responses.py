@@ -70,3 +70,22 @@ def test_landing_names_and_keeps_unknown_fields(spark):
     obs = observations(read_envelopes(spark, out)).collect()
     assert [(o.bus_rank, o.monitored, o.fetch_timestamp) for o in obs] == [
         (1, "1", "2029-10-01 08:00:00")] * 2
+
+
+def test_damaged_bodies_are_rejected(spark):
+    # made-up bodies: text after the object, a second value, broken ends, and odd but whole ones
+    bad = ['{"a":1} {"b":2}', '{"Services":[]} x }', '{"a":1},"<end>"', '{"a":1}] [', '"{a}"', '{"a":1', "{", "null", "{'a' 1}"]
+    good = ['{"a":1}', ' \n{"Services":"none"}\t', '{"a":1,"a":2}', '{}', '{"a":"]"}']
+    got = rs.check_responses(_responses(spark, [(200, b) for b in bad + good])).orderBy("response_id").collect()
+    assert [r.verdict for r in got] == ["bad_json"] * len(bad) + ["ok"] * len(good)
+
+
+def test_landings_add_up_and_can_be_repeated(spark):
+    # made-up bodies, some with fields of a type that polls do not have
+    first = _responses(spark, [(200, '{"Services":"none"}'), (200, '{"Services":[{"ServiceNo":"10","NextBus":""}]}')])
+    second = _responses(spark, [(200, '{"Services":[]}')])
+    out = os.path.join(tempfile.mkdtemp(prefix="landing-"), "landed")
+    for responses, rows in ((first, 2), (second, 3), (first, 3)):
+        rs.land(responses, out)
+        assert rs.read_landed(spark, out).count() == read_envelopes(spark, out).count() == rows
+    assert observations(read_envelopes(spark, out)).count() == 0
