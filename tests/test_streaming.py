@@ -5,6 +5,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -49,10 +50,10 @@ def test_incremental_kpis_equal_batch_and_survive_restart(spark):
     rows = _rows()
     src, run = _source(spark, rows)
     args = (spark, src, f"{run}/obs", f"{run}/kpis", f"{run}/ck")
-    jobs.start_incremental_kpis(*args).awaitTermination()
+    jobs.start_incremental_kpis(*args, max_files_per_trigger=1).awaitTermination()
     want = rows_of(daily_kpis(match_snapshots(snapshots(observations(golden.polls_df(spark, rows))))))
     assert rows_of(jobs.read_kpi_table(spark, f"{run}/kpis")) == want
-    jobs.start_incremental_kpis(*args).awaitTermination()
+    jobs.start_incremental_kpis(*args, max_files_per_trigger=1).awaitTermination()
     assert rows_of(jobs.read_kpi_table(spark, f"{run}/kpis")) == want
     each = jobs.incremental_kpis_batch(spark, f"{run}/obs", f"{run}/kpis")
     last = golden.polls_df(spark, rows[-1:])
@@ -66,8 +67,8 @@ def test_observation_ingest_is_exactly_once(spark):
     rows = _rows()
     src, run = _source(spark, rows)
     args = (spark, src, f"{run}/table", f"{run}/ck")
-    jobs.start_observation_ingest(*args).awaitTermination()
-    jobs.start_observation_ingest(*args).awaitTermination()
+    jobs.start_observation_ingest(*args, max_files_per_trigger=1).awaitTermination()
+    jobs.start_observation_ingest(*args, max_files_per_trigger=1).awaitTermination()
     want = rows_of(observations(golden.polls_df(spark, rows)))
     assert rows_of(jobs.read_observation_table(spark, f"{run}/table")) == want
 
@@ -76,7 +77,7 @@ def test_board_keeps_latest_poll(spark):
     rows = _rows()
     src, run = _source(spark, rows)
     args = (spark, src, f"{run}/obs", f"{run}/board", f"{run}/ck")
-    jobs.start_arrival_board(*args).awaitTermination()
+    jobs.start_arrival_board(*args, max_files_per_trigger=1).awaitTermination()
     snaps = snapshot_view(snapshots(observations(golden.polls_df(spark, rows))))
     w = Window.partitionBy(*jobs.BOARD_KEY).orderBy(F.col("fetch_timestamp_ts").desc(),
                                                    F.col("source_file").desc())
@@ -91,7 +92,7 @@ def test_board_keeps_latest_poll(spark):
 def test_poll_counts_count_late_rows(spark):
     rows = _rows()
     src, run = _source(spark, rows)
-    jobs.start_poll_counts(spark, src, f"{run}/parts", f"{run}/ck").awaitTermination()
+    jobs.start_poll_counts(spark, src, f"{run}/parts", f"{run}/ck", max_files_per_trigger=1).awaitTermination()
     scan = snapshot_scan(golden.polls_df(spark, rows))
     got = {(r.bus_stop_code, r.window_start): (r.landed_rows, r.distinct_polls)
            for r in jobs.read_poll_counts(spark, f"{run}/parts").collect()}
@@ -115,7 +116,37 @@ def test_incremental_kpis_over_landed_envelopes(spark):
     rs.land(responses_table(spark, data_dir("sf0.001")), landing)
     run = os.path.join(folder, "run")
     jobs.start_incremental_kpis(spark, landing, f"{run}/obs", f"{run}/kpis", f"{run}/ck",
-                                fmt="json").awaitTermination()
+                                fmt="json", max_files_per_trigger=1).awaitTermination()
     want = rows_of(kpis_from_polls(read_envelopes(spark, landing)))
     assert want
     assert rows_of(jobs.read_kpi_table(spark, f"{run}/kpis")) == want
+
+
+JOBS = {
+    "kpis": (jobs.start_incremental_kpis, ("obs", "out"), jobs.read_kpi_table),
+    "ingest": (jobs.start_observation_ingest, ("out",), jobs.read_observation_table),
+    "board": (jobs.start_arrival_board, ("obs", "out"), jobs.read_board),
+    "counts": (jobs.start_poll_counts, ("out",), jobs.read_poll_counts),
+}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_file_ten_days_older_still_counts_after_a_restart(spark, name):
+    start, tables, read = JOBS[name]
+    rows = _rows()
+    newest = max(r["ingestion_timestamp"] for r in rows)
+    whole = _source(spark, rows, 1)
+    parts = _source(spark, [r for r in rows if r["ingestion_timestamp"] != newest], 1)
+    late, _ = _source(spark, [r for r in rows if r["ingestion_timestamp"] == newest], 1)
+
+    def result(source, run):
+        start(spark, source, *[f"{run}/{t}" for t in tables], f"{run}/ck").awaitTermination()
+        return rows_of(read(spark, f"{run}/out"))
+
+    want = result(*whole)
+    assert result(*parts) != want
+    for part in os.listdir(late):
+        if part.startswith("part-"):
+            os.utime(os.path.join(late, part), (1_700_000_000 - 864_000,) * 2)
+            os.rename(os.path.join(late, part), os.path.join(parts[0], f"late-{part}"))
+    assert result(*parts) == want
