@@ -163,6 +163,13 @@ def test_unigram_scores_are_exact_and_the_model_learns(spark):
             assert r.bits_per_byte < 4  # a byte of these texts alone takes more
 
 
+def test_texts_that_keep_to_their_own_words_score_above_word_frequencies(spark):
+    pick, words = random.Random(8), prose(6, 4000).split()
+    texts = [" ".join(pick.choices(pick.sample(words, 60), k=400)) for _ in range(140)]
+    total = context_mixing.scored(docs(spark, texts), F.col("doc_id") % 7 != 0).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert total[0] > 0.8 * total[1]  # both are negative
+
+
 def test_token_counts_equal_the_encoder():
     texts = ["", " ", " a", "a ", "a  b", "a \n b", "a\tb c", "I'm it's  ok", "é  x", prose(1, 50)]
     encode = tokens.encoding(tokens.ENGLISH).encode_ordinary
