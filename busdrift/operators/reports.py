@@ -273,3 +273,50 @@ def delay_anomalies(kpis: DataFrame, baseline_days: int = 28, min_days: int = 3,
         F.round("_ps", 2).alias("baseline_on_time_stddev"),
         F.coalesce(delay_high, F.lit(False)).alias("delay_anomaly"),
         F.coalesce(on_time_low, F.lit(False)).alias("punctuality_anomaly"))
+
+
+def operator_weeks(matched: DataFrame) -> DataFrame:
+    """Each operator per calendar week, and the change from the week just before.
+
+    A week without the one seven days earlier has no previous figures.
+    """
+    d = F.col("date").cast("date")
+    shown = ["avg_delay_minutes", "pct_on_time"]
+    weeks = summarise(matched.withColumn("week_start", F.date_sub(d, F.weekday(d))), ["week_start", "operator"],
+                      ["num_snapshots", *shown], [F.count_distinct("date").alias("days")])
+    w = Window.partitionBy("operator").orderBy("week_start")
+    follows = F.lag("week_start").over(w) == F.date_sub("week_start", 7)
+    weeks = weeks.select("*", *[F.when(follows, F.lag(c).over(w)).alias(f"prev_{c}") for c in shown])
+    return weeks.select("*", *[as_value(_h(c) - _h(f"prev_{c}")).alias(f"delta_{c}") for c in shown])
+
+
+def headway_regularity(snaps: DataFrame) -> DataFrame:
+    """Mean and spread of the minutes between the next two buses, per stop and hour.
+
+    The spread is taken around each service's own mean, so services of different
+    frequency alone give none.
+    """
+    headway = F.col("bus2_eta_h") - F.col("bus1_eta_h")
+    services = (snaps.where(headway.isNotNull()).groupBy("bus_stop_code", hour_of().alias("hour"), "service_no", "operator")
+                .agg(F.count("*").alias("n"), F.sum(headway).alias("total"), F.sum(headway * headway).alias("squares")))
+    exact = lambda c: F.col(c).cast("decimal(19,0)")
+    around_mean = (exact("n") * exact("squares") - exact("total") * exact("total")).cast("double") / F.col("n")
+    stops = services.groupBy("bus_stop_code", "hour").agg(
+        F.sum("n").alias("pairs"), F.sum("total").alias("total"), F.sum(around_mean).alias("squares"))
+    spread = F.sqrt(F.col("squares") / F.col("pairs")) / 100
+    mean = F.col("total") / F.col("pairs") / 100
+    return stops.select("bus_stop_code", "hour", "pairs", as_value(mean_hundredths(F.col("total"), F.col("pairs"))).alias("mean_headway_minutes"),
+                        F.round(spread, 4).alias("spread_minutes"), F.when(mean > 0, F.round(spread / mean, 4)).alias("variation"))
+
+
+def delays_along_routes(matched: DataFrame, routes: DataFrame) -> DataFrame:
+    """Delay and punctuality at every stop of every route, and the change of delay from
+    the route's preceding stop that was polled."""
+    stops = routes.select(F.col("ServiceNo").alias("service_no"), F.col("Operator").alias("operator"), F.col("Direction").alias("direction"),
+                          F.col("StopSequence").alias("stop_sequence"), F.col("BusStopCode").alias("bus_stop_code")).distinct()
+    delays = summarise(matched, SERIES, ["avg_delay_minutes", "pct_on_time"], [F.count(F.lit(1)).alias("snapshots")])
+    w = Window.partitionBy("service_no", "operator", "direction").orderBy("stop_sequence", "bus_stop_code")
+    return stops.join(delays, SERIES).select(
+        "service_no", "operator", "direction", "stop_sequence", "bus_stop_code", "snapshots", "avg_delay_minutes", "pct_on_time",
+        F.lag("bus_stop_code").over(w).alias("prev_stop_code"),
+        as_value(_h("avg_delay_minutes") - F.lag(_h("avg_delay_minutes")).over(w)).alias("delta_avg_delay_minutes"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from busdrift.operators.kpis import daily_kpis as kpis_of
 from busdrift.operators.matching import match_snapshots, matched_view
@@ -11,7 +12,7 @@ from busdrift.operators.snapshots import snapshot_view, snapshots
 from busdrift.plans import sql_fragments as q
 from busdrift.session import run_folder
 from busdrift.sources import schemas
-from busdrift.sources.polls import read_polls
+from busdrift.sources.polls import read_polls, read_raw_folder, with_poll_time
 from busdrift.sources.sinks import read_table, write_by_date, write_kpis
 
 
@@ -70,6 +71,19 @@ def daily_kpis(spark: SparkSession, tables_dir: str, as_of: str | None = None,
     return store_kpis(spark, kpis_from_polls(polls_table(spark, tables_dir), as_of), out)
 
 
+def raw_folder_kpis(spark: SparkSession, folder: str, day: str | None = None,
+                    as_of: str | None = None) -> DataFrame:
+    """Daily KPIs straight from a poller's raw folder of one JSON document per poll.
+
+    With ``day``, only files named for it count.  Without ``as_of``, polls whose own
+    time cannot be read take the latest time that can be read in the folder.
+    """
+    polls = read_raw_folder(spark, folder, day)
+    if as_of is None:
+        as_of = with_poll_time(polls).where("time_source != 'as_of'").agg(F.max("fetch_timestamp")).first()[0]
+    return kpis_from_polls(polls, as_of)
+
+
 OBSERVATION_STORE_SQL = f"""WITH {q.OBSERVATIONS}
 SELECT * FROM obs"""
 

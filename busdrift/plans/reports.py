@@ -12,6 +12,8 @@ from busdrift.operators.observations import observations
 from busdrift.operators.snapshots import dedup_observations
 from busdrift.plans import sql_fragments as q
 from busdrift.plans.core import snapshots_of, kpis_from_polls, matched_of, polls_table
+from busdrift.plans.service_hours import route_pages_scan
+from busdrift.sources.polls import read_polls
 
 
 def _matched(spark, tables_dir):
@@ -26,6 +28,22 @@ def _kpis(spark, tables_dir):
     return kpis_from_polls(polls_table(spark, tables_dir))
 
 
+def operator_week_over_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each operator's delay and punctuality changed from week to week."""
+    later = read_polls(spark, f"{tables_dir}/later_polls.parquet")
+    return r.operator_weeks(matched_of(polls_table(spark, tables_dir).unionByName(later)))
+
+
+def stop_headway_regularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether buses bunch at a stop in an hour of the day, or are merely few."""
+    return r.headway_regularity(_snaps(spark, tables_dir))
+
+
+def route_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where along its route each service loses or makes up time."""
+    return r.delays_along_routes(_matched(spark, tables_dir), route_pages_scan(spark, tables_dir))
+
+
 def service_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each service per day across all the stops where it was polled."""
     return r.service_daily(_matched(spark, tables_dir))
@@ -345,3 +363,43 @@ FROM e WHERE n >= 2 GROUP BY operator, horizon"""
 def delay_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily KPI rows with their series' recent baseline and anomaly flags."""
     return r.delay_anomalies(_kpis(spark, tables_dir))
+
+OPERATOR_WEEK_OVER_WEEK_SQL = f"""WITH both_polls AS (
+  SELECT * FROM arrival_polls UNION ALL BY NAME SELECT * FROM later_polls),
+{q.MATCHED.replace('FROM arrival_polls', 'FROM both_polls')},
+weeks AS (
+  SELECT CAST(CAST(date AS DATE) - CAST(isodow(CAST(date AS DATE)) - 1 AS INTEGER) AS DATE) AS week_start, operator,
+    CAST(count(DISTINCT date) AS BIGINT) AS days,
+    {q.kpi_select(['num_snapshots', 'avg_delay_minutes', 'pct_on_time'])}
+  FROM matched GROUP BY ALL)
+SELECT w.*, p.avg_delay_minutes AS prev_avg_delay_minutes, p.pct_on_time AS prev_pct_on_time,
+  round(100 * w.avg_delay_minutes - 100 * p.avg_delay_minutes) / 100 AS delta_avg_delay_minutes,
+  round(100 * w.pct_on_time - 100 * p.pct_on_time) / 100 AS delta_pct_on_time
+FROM weeks w LEFT JOIN weeks p ON w.operator IS NOT DISTINCT FROM p.operator AND p.week_start = w.week_start - 7"""
+
+STOP_HEADWAY_REGULARITY_SQL = f"""WITH {q.SNAPSHOTS},
+pairs AS (
+  SELECT bus_stop_code, service_no, operator, CAST(substr(fetch_timestamp, 12, 2) AS BIGINT) AS hour,
+    bus2_eta_h - bus1_eta_h AS h FROM snaps WHERE bus1_eta_h IS NOT NULL AND bus2_eta_h IS NOT NULL),
+centred AS (
+  SELECT *, h - avg(h) OVER (PARTITION BY bus_stop_code, hour, service_no, operator) AS off FROM pairs),
+stops AS (
+  SELECT bus_stop_code, hour, CAST(count(*) AS BIGINT) AS pairs, {q.MEAN('sum(h)', 'count(*)')} AS mean_headway_minutes,
+    sqrt(avg(off * off)) / 100 AS spread, avg(h) / 100 AS mean
+  FROM centred GROUP BY bus_stop_code, hour)
+SELECT bus_stop_code, hour, pairs, mean_headway_minutes, round(spread, 4) AS spread_minutes,
+  CASE WHEN mean > 0 THEN round(spread / mean, 4) END AS variation
+FROM stops"""
+
+ROUTE_DELAY_PROFILE_SQL = f"""WITH {q.MATCHED},{q.ROUTES},
+stops AS (SELECT DISTINCT ServiceNo, Operator, Direction, StopSequence, BusStopCode FROM route_flat),
+profile AS (
+  SELECT s.ServiceNo AS service_no, s.Operator AS operator, s.Direction AS direction, s.StopSequence AS stop_sequence,
+    s.BusStopCode AS bus_stop_code, CAST(count(*) AS BIGINT) AS snapshots,
+    {q.kpi_select(['avg_delay_minutes', 'pct_on_time'])}
+  FROM stops s JOIN matched m ON s.ServiceNo = m.service_no AND s.Operator = m.operator AND s.BusStopCode = m.bus_stop_code
+  GROUP BY ALL)
+SELECT *, lag(bus_stop_code) OVER w AS prev_stop_code,
+  round(100 * avg_delay_minutes - 100 * lag(avg_delay_minutes) OVER w) / 100 AS delta_avg_delay_minutes
+FROM profile
+WINDOW w AS (PARTITION BY service_no, operator, direction ORDER BY stop_sequence NULLS FIRST, bus_stop_code NULLS FIRST)"""

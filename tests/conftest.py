@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("arrival_polls", "arrival_responses", "route_pages")
+TABLES = ("arrival_polls", "later_polls", "arrival_responses", "route_pages")
 
 
 @pytest.fixture(scope="session")

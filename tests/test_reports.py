@@ -14,7 +14,8 @@ JOBS = ["service_daily_kpis", "network_daily_kpis", "stop_daily_kpis", "operator
         "crowding_by_hour", "worst_delay_services", "most_crowded_stops", "kpi_day_over_day",
         "rolling_punctuality", "kpi_preview", "rollover_counts", "drift_histogram",
         "drift_by_horizon", "bus_bunching", "headway_estimate", "slot_fill_rates",
-        "monitored_share", "dedup_impact"]
+        "monitored_share", "dedup_impact", "operator_week_over_week", "stop_headway_regularity",
+        "route_delay_profile"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
