@@ -8,29 +8,25 @@ from pyspark.sql import functions as F
 from busdrift.functions.categories import load_category
 from busdrift.functions.rounding import as_value, seconds_between, seconds_to_hundredths
 from busdrift.functions.timeparse import eta_form
+from busdrift.sources.sinks import stored
 
 
 def _distinct_polls(scan: DataFrame) -> DataFrame:
-    """Distinct poll times per stop and day, each with the gap since the previous one."""
-    distinct = scan.select("date", "bus_stop_code",
-                           F.col("fetch_timestamp").cast("timestamp_ntz").alias("poll")).distinct()
+    """Distinct poll times per stop and day, each with its number of landed rows and the
+    gap since the previous one."""
+    distinct = scan.groupBy("date", "bus_stop_code", F.col("fetch_timestamp").cast("timestamp_ntz").alias("poll")).agg(
+        F.count("*").alias("landed"))
     w = Window.partitionBy("date", "bus_stop_code").orderBy("poll")
     return distinct.withColumn("prev_poll", F.lag("poll").over(w)).withColumn(
         "gap_s", seconds_between(F.col("poll"), F.col("prev_poll")))
 
 
 def poll_coverage(scan: DataFrame) -> DataFrame:
-    counts = scan.groupBy("date", "bus_stop_code").agg(
-        F.count(F.lit(1)).alias("landed_rows"),
-        F.count_distinct("fetch_timestamp").alias("distinct_polls"))
-    gaps = _distinct_polls(scan).groupBy("date", "bus_stop_code").agg(
+    return _distinct_polls(scan).groupBy("date", "bus_stop_code").agg(
+        F.sum("landed").alias("landed_rows"), F.count("*").alias("distinct_polls"),
+        (F.sum("landed") - F.count("*")).alias("repeated_rows"),
         F.min("poll").alias("first_poll"), F.max("poll").alias("last_poll"),
-        F.max("gap_s").alias("_g"))
-    return counts.join(gaps, ["date", "bus_stop_code"]).select(
-        "date", "bus_stop_code", "landed_rows", "distinct_polls",
-        (F.col("landed_rows") - F.col("distinct_polls")).alias("repeated_rows"),
-        "first_poll", "last_poll",
-        as_value(seconds_to_hundredths(F.col("_g"))).alias("max_gap_minutes"))
+        as_value(seconds_to_hundredths(F.max("gap_s"))).alias("max_gap_minutes"))
 
 
 def poll_gaps(scan: DataFrame, gap_minutes: float = 5) -> DataFrame:
@@ -44,15 +40,19 @@ def poll_gaps(scan: DataFrame, gap_minutes: float = 5) -> DataFrame:
 def duplicate_polls(scan_with_data: DataFrame) -> DataFrame:
     """Polls of a stop landed more than once, and whether all copies carry equal data.
 
-    Copies are counted with map-side partial aggregation, so a poll landed very many
-    times is collapsed before it is shuffled.
+    The repeated polls are found without reading payloads; only theirs are then compared,
+    with map-side partial aggregation, so a poll landed very many times stays cheap.
     """
-    g = scan_with_data.groupBy("bus_stop_code", "fetch_timestamp").agg(
-        F.count(F.lit(1)).alias("copies"), F.count_distinct("source_file").alias("distinct_files"),
+    repeated = stored(scan_with_data.groupBy(F.col("bus_stop_code").alias("_stop"), F.col("fetch_timestamp").alias("_time")).agg(
+        F.count(F.lit(1)).alias("copies"), F.count_distinct("source_file").alias("distinct_files"))
+        .where(F.col("copies") > 1), "repeated_polls")
+    copies = scan_with_data.join(repeated, F.col("bus_stop_code").eqNullSafe(F.col("_stop"))
+                                 & F.col("fetch_timestamp").eqNullSafe(F.col("_time")))
+    g = copies.groupBy("bus_stop_code", "fetch_timestamp", "copies", "distinct_files").agg(
         F.count("data").alias("_nn"), F.min("data").alias("_lo"), F.max("data").alias("_hi"))
     same = ((F.col("_nn") == 0)
             | ((F.col("_nn") == F.col("copies")) & F.col("_lo").eqNullSafe(F.col("_hi"))))
-    return g.where(F.col("copies") > 1).select(
+    return g.select(
         "bus_stop_code", "fetch_timestamp", "copies", "distinct_files", same.alias("same_payload"))
 
 

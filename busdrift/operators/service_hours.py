@@ -5,9 +5,9 @@ and the latest valid last bus of each day type give the stop's timetable; placed
 a date and buffered they give that date's service window.  A poll passes the gate if
 its time lies inside the window of its stop on its own calendar date.
 
-The per-stop timetable has one row per stop of the network, so it is broadcast to
-the polls when its row count is under a bound, which keeps a heavily polled stop
-from landing in one join task; above the bound an ordinary shuffle join is used.
+The per-stop timetable has one row per stop of the network.  It is stored before it
+meets the polls, so Spark knows its size in bytes: a small one is broadcast, which keeps
+a heavily polled stop from landing in one join task, a large one is joined by shuffle.
 """
 
 from __future__ import annotations
@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from busdrift.config import DAY_TYPES, POST_MINUTES, PRE_MINUTES
 from busdrift.functions.categories import day_type
 from busdrift.functions.timeparse import hhmm_minutes
+from busdrift.sources.sinks import stored
 
 ROUTE_FIELDS = ["ServiceNo", "Operator", "Direction", "StopSequence", "BusStopCode",
                 "Distance", "WD_FirstBus", "WD_LastBus", "SAT_FirstBus", "SAT_LastBus",
                 "SUN_FirstBus", "SUN_LastBus"]
 TIME_FIELDS = [f"{d}_{e}" for d in DAY_TYPES for e in ("FirstBus", "LastBus")]
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def route_rows(pages: DataFrame) -> DataFrame:
@@ -89,11 +89,6 @@ def window_anomalies(windows: DataFrame) -> DataFrame:
                     "window_end", "route_rows"))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is within ``max_rows``."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def gate_polls(timed: DataFrame, routes: DataFrame, start_date: str | None = None,
                end_date: str | None = None, pre_minutes: int = PRE_MINUTES,
                post_minutes: int = POST_MINUTES, poll_time: Column | None = None) -> DataFrame:
@@ -104,7 +99,7 @@ def gate_polls(timed: DataFrame, routes: DataFrame, start_date: str | None = Non
     The poll time is ``fetch_timestamp`` unless ``poll_time`` (a TIMESTAMP_NTZ
     column) is given.
     """
-    timetable = broadcast_if_small(stop_timetable(routes))
+    timetable = stored(stop_timetable(routes), "stop_timetable")
     poll_ts = (F.col("fetch_timestamp").cast("timestamp_ntz") if poll_time is None
                else poll_time)
     poll_date = poll_ts.cast("date")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from busdrift.operators.kpis import daily_kpis as kpis_of
 from busdrift.operators.matching import match_snapshots, matched_view
-from busdrift.operators.observations import KPI_SLOT_FIELDS, observations
-from busdrift.operators.snapshots import snapshot_view, snapshots
+from busdrift.operators.observations import KPI_SLOT_FIELDS, explode_services, observations
+from busdrift.operators.snapshots import service_snapshots, snapshot_view
 from busdrift.plans import sql_fragments as q
 from busdrift.session import run_folder
 from busdrift.sources import schemas
@@ -22,7 +22,7 @@ def polls_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshots_of(polls: DataFrame, as_of: str | None = None) -> DataFrame:
     """Internal snapshots of landed polls; only ETA and load of each slot are read."""
-    return snapshots(observations(polls, as_of, KPI_SLOT_FIELDS))
+    return service_snapshots(explode_services(polls, as_of, KPI_SLOT_FIELDS))
 
 
 def matched_of(polls: DataFrame, as_of: str | None = None) -> DataFrame:

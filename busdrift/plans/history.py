@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from busdrift.operators.kpis import daily_kpis
 from busdrift.operators.matching import match_snapshots
-from busdrift.operators.observations import KPI_SLOT_FIELDS, observations
-from busdrift.operators.service_hours import broadcast_if_small
-from busdrift.operators.snapshots import snapshots
+from busdrift.operators.observations import KPI_SLOT_FIELDS, explode_services, observations
+from busdrift.operators.snapshots import service_snapshots
 from busdrift.plans import sql_fragments as q
 from busdrift.plans.core import kpis_from_polls, polls_table, store_kpis
 from busdrift.session import run_folder
 from busdrift.sources import kpi_sinks as ks
 from busdrift.sources import schemas
 from busdrift.sources.polls import with_poll_time
-from busdrift.sources.sinks import read_table
+from busdrift.sources.sinks import read_table, stored
 
 KEY = ["date", "bus_stop_code", "service_no", "operator"]
 
@@ -52,12 +51,8 @@ def kpi_history_merge(spark: SparkSession, tables_dir: str, cutoff: str | None =
     dates = [r[0] for r in polls.where(~landed_by).select("date").distinct().collect()]
     if not dates:
         return read_table(spark, out, schemas.DAILY_KPIS)
-    touched = broadcast_if_small(
-        observations(polls.where(~landed_by), slot_fields=KPI_SLOT_FIELDS)
-        .select(*[F.col(k).alias(f"_{k}") for k in KEY]).distinct())
-    obs = observations(polls.where(F.col("date").isin(dates)), slot_fields=KPI_SLOT_FIELDS)
-    fresh = daily_kpis(match_snapshots(snapshots(obs.join(touched, _same(obs, touched),
-                                                          "left_semi"))))
+    touched = _touched(polls.where(~landed_by))
+    fresh = _kpis_of_series(polls.where(F.col("date").isin(dates)), touched)
     current = read_table(spark, out, schemas.DAILY_KPIS).where(F.col("date").isin(dates))
     kept = current.join(touched, _same(current, touched), "left_anti")
     ks.merge_dates(kept.unionByName(fresh.select(*kept.columns)).checkpoint(eager=True), out)
@@ -72,6 +67,19 @@ def _same(left: DataFrame, right: DataFrame):
     return cond
 
 
+def _touched(polls: DataFrame) -> DataFrame:
+    """The series that some polls contribute to, found once and stored."""
+    keys = [F.col(k).alias(f"_{k}") for k in KEY]
+    return stored(observations(polls, slot_fields=KPI_SLOT_FIELDS).select(*keys).distinct(), "touched_series")
+
+
+def _kpis_of_series(polls: DataFrame, touched: DataFrame) -> DataFrame:
+    """Daily KPIs of the touched series alone."""
+    services = explode_services(polls, slot_fields=KPI_SLOT_FIELDS)
+    return daily_kpis(match_snapshots(service_snapshots(
+        services.join(touched, _same(services, touched), "left_semi"))))
+
+
 def _late(close_hours: float):
     close = (F.date_add(F.col("date").cast("date"), 1).cast("timestamp_ntz")
              + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(int(round(close_hours * 60)))))
@@ -87,17 +95,9 @@ def late_file_kpi_changes(spark: SparkSession, tables_dir: str,
     """
     polls = with_poll_time(polls_table(spark, tables_dir))
     late = _late(close_hours)
-    touched = (observations(polls.where(late), slot_fields=KPI_SLOT_FIELDS)
-               .select(*[F.col(k).alias(f"_{k}") for k in KEY]).distinct())
-    touched = broadcast_if_small(touched)
-
-    def side(rows):
-        obs = observations(rows, slot_fields=KPI_SLOT_FIELDS)
-        return daily_kpis(match_snapshots(snapshots(obs.join(touched, _same(obs, touched),
-                                                             "left_semi"))))
-
-    on_time = side(polls.where(~late)).alias("a")
-    repaired = side(polls).alias("b")
+    touched = _touched(polls.where(late))
+    on_time = _kpis_of_series(polls.where(~late), touched).alias("a")
+    repaired = _kpis_of_series(polls, touched).alias("b")
     cond = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in KEY]
     j = on_time.join(repaired, cond, "full")
     measures = [n for n, _ in schemas.KPI_MEASURES]

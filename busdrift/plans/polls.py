@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from busdrift.operators import poll_audits as pa
-from busdrift.operators.observations import observations
+from busdrift.operators.observations import KPI_SLOT_FIELDS, observations
 from busdrift.plans import sql_fragments as q
 from busdrift.plans.core import polls_table
 from busdrift.sources.polls import select_day, snapshot_scan as scan_of, with_poll_time
@@ -59,12 +59,12 @@ def late_landings(spark: SparkSession, tables_dir: str, close_hours: float = 3)
 
 def eta_format_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spellings of predicted arrival times per day and stop."""
-    return pa.eta_format_audit(observations(polls_table(spark, tables_dir)))
+    return pa.eta_format_audit(observations(polls_table(spark, tables_dir), slot_fields=KPI_SLOT_FIELDS))
 
 
 def load_code_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw crowding codes per day and operator, with their categories."""
-    return pa.load_code_audit(observations(polls_table(spark, tables_dir)))
+    return pa.load_code_audit(observations(polls_table(spark, tables_dir), slot_fields=KPI_SLOT_FIELDS))
 
 
 SNAPSHOT_SCAN_SQL = f"""WITH {q.POLL_TIME}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from busdrift.operators import reports as r
 from busdrift.operators.chains import prediction_errors, trip_chains
 from busdrift.operators.kpis import SHORT_MEASURES, report_order
-from busdrift.operators.observations import observations
+from busdrift.operators.observations import KPI_SLOT_FIELDS, observations
 from busdrift.operators.snapshots import dedup_observations
 from busdrift.plans import sql_fragments as q
 from busdrift.plans.core import snapshots_of, kpis_from_polls, matched_of, polls_table
@@ -148,8 +148,8 @@ def monitored_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observations and files the duplicate rule removes per stop and day."""
-    obs = observations(polls_table(spark, tables_dir))
-    return r.dedup_impact(obs, dedup_observations(obs))
+    obs = observations(polls_table(spark, tables_dir), slot_fields=KPI_SLOT_FIELDS)
+    return r.dedup_impact(obs, dedup_observations(obs, full=False))
 
 
 def wait_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from busdrift.functions.rounding import as_value, pct_hundredths
 from busdrift.operators import service_hours as sh
 from busdrift.operators.kpis import daily_kpis as kpis_of
 from busdrift.operators.matching import match_snapshots
+from busdrift.operators.observations import KPI_SLOT_FIELDS, observations
 from busdrift.operators.snapshots import snapshot_view
 from busdrift.plans import sql_fragments as q
 from busdrift.plans.core import snapshots_of, polls_table, store_kpis
@@ -149,7 +150,7 @@ def silent_services(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("BusStopCode").alias("bus_stop_code"), F.col("ServiceNo").alias("service_no"),
         F.col("Operator").alias("operator")).distinct()
     expected = polled.join(routed, "bus_stop_code")
-    seen = snapshots_of(polls).select(
+    seen = observations(polls, slot_fields=KPI_SLOT_FIELDS).select(
         "date", "bus_stop_code", "service_no", "operator").distinct()
     cond = [expected[c].eqNullSafe(seen[c]) for c in ("date", "bus_stop_code", "service_no",
                                                        "operator")]

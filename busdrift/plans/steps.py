@@ -7,10 +7,11 @@ reused on its own.  Every job reads the input tables and returns its step's rows
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from busdrift.functions.categories import day_type, load_category as load_label
+from busdrift.config import DAY_TYPES
+from busdrift.functions.categories import load_category as load_label
 from busdrift.functions.rounding import as_value, seconds_to_hundredths
 from busdrift.functions.timeparse import (envelope_time_text, eta_local_time, eta_seconds_after,
                                           file_name_time_text, hhmm_minutes)
@@ -18,13 +19,15 @@ from busdrift.operators import observations as ob
 from busdrift.operators import service_hours as sh
 from busdrift.operators.kpis import summarise
 from busdrift.operators.matching import matched_view
-from busdrift.operators.snapshots import dedup_observations, snapshot_view, snapshots
+from busdrift.operators.snapshots import dedup_observations, snapshot_view
 from busdrift.plans import sql_fragments as q
-from busdrift.plans.core import matched_of, polls_table, store_kpis, kpis_from_polls
+from busdrift.plans.core import kpis_from_polls, matched_of, polls_table, snapshots_of, store_kpis
 from busdrift.plans.service_hours import poll_date_span, routes_table
 from busdrift.session import run_folder
+from busdrift.sources.kpi_sinks import with_report_position
 from busdrift.sources.polls import with_poll_time
 from busdrift.sources.schemas import SERIES_KEY
+from busdrift.sources.sinks import stored
 
 SNAP_KEY = ["date", "bus_stop_code", "fetch_timestamp", "source_file", "service_no", "operator"]
 
@@ -64,19 +67,14 @@ def route_stop_filter(spark: SparkSession, tables_dir: str, stops: list[str] | N
 
 
 def service_day_select(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every route row and every poll date: the day type and the first and last
-    bus of that day type, as text."""
-    start, end = poll_date_span(spark, tables_dir)
-    dates = F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))
-    routes = routes_table(spark, tables_dir).select("*", F.explode(dates).alias("date"))
-    dt = day_type(F.col("date"))
-    first = F.when(dt == "SAT", F.col("SAT_FirstBus")).when(dt == "SUN", F.col("SUN_FirstBus")) \
-        .otherwise(F.col("WD_FirstBus"))
-    last = F.when(dt == "SAT", F.col("SAT_LastBus")).when(dt == "SUN", F.col("SUN_LastBus")) \
-        .otherwise(F.col("WD_LastBus"))
-    return routes.select("page_skip", "ServiceNo", "Operator", "Direction", "StopSequence",
-                         "BusStopCode", "date", dt.alias("day_type"), first.alias("first_bus"),
-                         last.alias("last_bus"))
+    """For every route row and day type: the first and last bus, as text.
+
+    The day type of a date picks its row, so no row is repeated for every date.
+    """
+    per_type = F.array(*[F.struct(F.lit(d).alias("day_type"), F.col(f"{d}_FirstBus").alias("first_bus"),
+                                  F.col(f"{d}_LastBus").alias("last_bus")) for d in DAY_TYPES])
+    return routes_table(spark, tables_dir).select(
+        "page_skip", "ServiceNo", "Operator", "Direction", "StopSequence", "BusStopCode", F.inline(per_type))
 
 
 def ingestion_ts_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,7 +131,7 @@ def dedup_observations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One snapshot per poll and service with three ETAs and load categories."""
-    return snapshot_view(snapshots(_obs(spark, tables_dir)))
+    return snapshot_view(snapshots_of(polls_table(spark, tables_dir)))
 
 
 def _measures(spark, tables_dir, names):
@@ -246,22 +244,9 @@ def on_time_flag(spark, tables_dir):
 
 
 def kpi_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily KPIs with their global place in report order.
-
-    The place is the row's place within its date plus the number of rows of earlier
-    dates, so no single task has to order the whole table.
-    """
-    kpis = kpis_from_polls(polls_table(spark, tables_dir))
-    w = Window.partitionBy("date").orderBy(
-        F.col("service_no").asc_nulls_first(), F.col("operator").asc_nulls_first(),
-        F.col("bus_stop_code").asc_nulls_first())
-    within = kpis.withColumn("_p", F.row_number().over(w))
-    per_date = kpis.groupBy("date").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = per_date.select(
-        "date", (F.sum("_n").over(Window.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_o"))
-    return within.join(F.broadcast(offsets), "date").select(
-        *kpis.columns, (F.coalesce(F.col("_o"), F.lit(0)) + F.col("_p")).cast("long").alias("position"))
+    """Daily KPIs with their global place in report order."""
+    kpis = stored(kpis_from_polls(polls_table(spark, tables_dir)), "sorted_kpis")
+    return with_report_position(kpis, across_dates=True)
 
 
 def empty_input(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -298,12 +283,10 @@ LOAD_CATEGORY_SQL = (f"WITH {q.OBSERVATIONS}\nSELECT *, {q.load_label(q.load_cod
 ROUTE_STOP_FILTER_SQL = f"""WITH {q.ROUTES}
 SELECT * FROM route_flat WHERE BusStopCode IN (SELECT bus_stop_code FROM arrival_polls)"""
 
-SERVICE_DAY_SELECT_SQL = f"""WITH {q.POLL_TIME}, {q.POLL_SPAN}, {q.ROUTES}
-SELECT page_skip, ServiceNo, Operator, Direction, StopSequence, BusStopCode, dates.date,
-  {q.day_type('dates.date')} AS day_type,
-  CASE {q.day_type('dates.date')} WHEN 'SAT' THEN SAT_FirstBus WHEN 'SUN' THEN SUN_FirstBus ELSE WD_FirstBus END AS first_bus,
-  CASE {q.day_type('dates.date')} WHEN 'SAT' THEN SAT_LastBus WHEN 'SUN' THEN SUN_LastBus ELSE WD_LastBus END AS last_bus
-FROM route_flat, dates"""
+SERVICE_DAY_SELECT_SQL = "\nUNION ALL ".join(
+    f"""(WITH {q.ROUTES} SELECT page_skip, ServiceNo, Operator, Direction, StopSequence, BusStopCode,
+  '{d}' AS day_type, {d}_FirstBus AS first_bus, {d}_LastBus AS last_bus FROM route_flat)"""
+    for d in ("WD", "SAT", "SUN"))
 
 INGESTION_TS_PARSE_SQL = (f"SELECT source_file, ingestion_timestamp, "
                           f"CAST({q.iso_text('ingestion_timestamp')} AS TIMESTAMP) AS ingestion_ts "

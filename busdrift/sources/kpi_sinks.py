@@ -30,13 +30,29 @@ def read_kpi_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.DAILY_KPIS, fmt="csv", **CSV_READ)
 
 
-def with_report_position(kpis: DataFrame) -> DataFrame:
-    """1-based place of each row within its date: service number as text, then
-    operator, then stop."""
-    w = Window.partitionBy("date").orderBy(
-        F.col("service_no").asc_nulls_first(), F.col("operator").asc_nulls_first(),
-        F.col("bus_stop_code").asc_nulls_first())
-    return kpis.withColumn("position", F.row_number().over(w).cast("long"))
+def with_report_position(kpis: DataFrame, across_dates: bool = False) -> DataFrame:
+    """1-based place of each row within its date, or in the whole report if
+    ``across_dates``: date, service number as text, then operator, then stop.
+
+    Rows are ordered within one service of a date; the rows before it are counted, so no
+    task orders a whole day.  ``kpis`` is read twice and should be a stored table.
+    """
+    earlier = (Window.unboundedPreceding, -1)
+    sizes = kpis.groupBy("date", "service_no").agg(F.count("*").alias("n"))
+    before = F.coalesce(F.sum("n").over(Window.partitionBy("date").orderBy(F.col("service_no").asc_nulls_first())
+                                        .rowsBetween(*earlier)), F.lit(0))
+    starts = sizes.select(F.col("date").alias("_date"), F.col("service_no").alias("_service"), before.alias("_before"))
+    if across_dates:
+        days = sizes.groupBy(F.col("date").alias("_day")).agg(F.sum("n").alias("n")).select(
+            "_day", F.coalesce(F.sum("n").over(Window.orderBy(F.col("_day").asc_nulls_first()).rowsBetween(*earlier)),
+                               F.lit(0)).alias("_earlier"))
+        starts = starts.join(days, F.col("_date").eqNullSafe(F.col("_day"))).select(
+            "_date", "_service", (F.col("_before") + F.col("_earlier")).alias("_before"))
+    w = Window.partitionBy("date", "service_no").orderBy(
+        F.col("operator").asc_nulls_first(), F.col("bus_stop_code").asc_nulls_first())
+    same = F.col("date").eqNullSafe(F.col("_date")) & F.col("service_no").eqNullSafe(F.col("_service"))
+    return kpis.withColumn("_place", F.row_number().over(w)).join(starts, same).select(
+        *kpis.columns, (F.col("_before") + F.col("_place")).cast("long").alias("position"))
 
 
 def merge_dates(new_kpis: DataFrame, history_path: str) -> None:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from busdrift.session import run_folder
+
 
 def write_by_date(df: DataFrame, path: str, fmt: str = "parquet",
                   partition_cols: tuple[str, ...] = ("date",), **options) -> None:
@@ -37,6 +39,17 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
     return df.select(*schema.fieldNames())
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and return it read back.
+
+    Several uses then share one computation, and Spark knows the table's real size, by
+    which it chooses between a broadcast and a shuffle join.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Write an unpartitioned Parquet table, replacing it."""
     df.write.mode("overwrite").parquet(path)

@@ -3,7 +3,8 @@ scans that read only the columns a job uses."""
 
 import pytest
 
-from busdrift.plans import core, reports, service_hours
+from busdrift.operators import poll_audits
+from busdrift.plans import core, polls, reports, service_hours
 from tests.conftest import data_dir
 
 
@@ -41,3 +42,15 @@ def test_kpi_chain_exchanges_and_pruning(spark):
 def test_chains_reuse_series_partitioning(spark):
     plan = _plan(reports.bus_trip_chains(spark, data_dir("sf0.001")))
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_repeated_polls_are_found_without_payloads(spark, monkeypatch):
+    stored, seen = poll_audits.stored, []
+    monkeypatch.setattr(poll_audits, "stored", lambda df, name: (seen.append(_plan(df)), stored(df, name))[1])
+    polls.duplicate_polls(spark, data_dir("sf0.001"))
+    assert seen and all("Services" not in plan for plan in seen)
+
+
+def test_gate_broadcasts_a_small_timetable(spark):
+    plan = _plan(service_hours.gated_polls(spark, data_dir("sf0.001")))
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
