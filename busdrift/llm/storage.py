@@ -12,15 +12,9 @@ import os
 
 from pyspark.sql import DataFrame
 
-from busdrift.session import run_folder
+from busdrift.sources.sinks import stored
 
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh shared folder and return it read back."""
-    spark = df.sparkSession
-    path = run_folder(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["read", "stored"]
 
 
 def read(spark, tables_dir: str, name: str) -> DataFrame:
