@@ -2,14 +2,15 @@
 
 Documents that share a rare line are compared in pairs; for a frequent line, every
 document is compared with the first that has it, so pairs grow with the input and not
-with the square of a line's popularity.  A patience diff aligns each pair: lines that are
-unique in both and in the same order anchor the alignment, and the gaps between them are
-aligned in turn.  Aligned blocks are deleted from the later document; the earliest copy always stays.
+with the square of a line's popularity.  A patience diff aligns the passages of each pair: those
+that are unique in both and in the same order anchor the alignment, and the gaps between
+them are aligned in turn.  Aligned blocks are deleted from the later document; the earliest copy always stays.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from busdrift.llm.storage import read, stored
 RARE = 8  # documents that share a rare line, at most
 MIN_WORDS = 10
 LAST = 2**63 - 1
+HASH_BASE, HASH_PRIME = 0x1E3779B97F4A7C15, 2**61 - 1
 
 
 def longest_increasing(values: list[int]) -> list[int]:
@@ -90,18 +92,56 @@ def aligned_blocks(later: list[int], earlier: list[int]) -> list[tuple[int, int]
     return [(start, stop) for start, stop in blocks]
 
 
+def _passages(lines: list[int], words: list[int], min_words: int) -> list[list[tuple[int, int, int]]]:
+    """The shortest passages of at least ``min_words`` words that start at each line, and
+    those that end at each line: ``start, stop`` and a hash of the lines."""
+    n = len(lines)
+    prefix = list(accumulate(lines, lambda total, line: ((total + 1) * HASH_BASE + line) % HASH_PRIME, initial=0))
+    power = list(accumulate(range(n), lambda total, _: total * HASH_BASE % HASH_PRIME, initial=1))
+    sums = list(accumulate(words, initial=0))
+    heads, tails = [], []
+    stop = start = 0
+    for i in range(n):
+        stop = max(stop, i + 1)
+        while stop < n and sums[stop] - sums[i] < min_words:
+            stop += 1
+        if sums[stop] - sums[i] >= min_words:
+            heads.append((i, stop))
+        while start < i and sums[i + 1] - sums[start + 1] >= min_words:
+            start += 1
+        if sums[i + 1] - sums[start] >= min_words:
+            tails.append((start, i + 1))
+    return [[(i, k, (prefix[k] - prefix[i] * power[k - i]) % HASH_PRIME) for i, k in some] for some in (heads, tails)]
+
+
 def repeated_ranges(later: list[int], earlier: list[int], words: list[int], min_words: int) -> list[tuple[int, int]]:
-    """Aligned blocks of at least ``min_words`` words.  What is left of the later document
-    is aligned again until nothing is found, so passages that moved are found as well."""
+    """Ranges of ``later`` that cover every run of lines with at least ``min_words`` words
+    that ``earlier`` has as well.
+
+    Passages are aligned, not single lines, so a short common line never hides a long
+    passage.  What is left is aligned again until no passage is common, so passages that
+    moved are found as well.
+    """
+    size = dict(zip(later, words))
     found: list[tuple[int, int]] = []
-    left = list(later)
-    while True:
-        blocks = [b for b in aligned_blocks(left, earlier) if sum(words[b[0]: b[1]]) >= min_words]
-        if not blocks:
-            return found
-        found += blocks
-        for start, stop in blocks:
-            left[start:stop] = [None] * (stop - start)
+    for here, there in zip(_passages(later, words, min_words),
+                           _passages(earlier, [size.get(line, min_words) for line in earlier], min_words)):
+        there = [key for _, _, key in there]
+        common = {key for _, _, key in here}.intersection(there)
+        while common:
+            left = [key if key in common else None for _, _, key in here]
+            blocks = aligned_blocks(left, there)
+            found += [(here[a][0], here[b - 1][1]) for a, b in blocks]
+            aligned = {key for a, b in blocks for key in left[a: b]}
+            found += [(start, stop) for start, stop, key in here if key in aligned]
+            common -= aligned
+    ranges: list[tuple[int, int]] = []
+    for start, stop in sorted(found, key=lambda r: (r[0], -r[1])):
+        if ranges and start < ranges[-1][1]:
+            ranges[-1] = (ranges[-1][0], max(stop, ranges[-1][1]))
+        else:
+            ranges.append((start, stop))
+    return ranges
 
 
 def _lines(batches):

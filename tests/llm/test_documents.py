@@ -119,6 +119,19 @@ def test_moved_and_repeated_lines_align():
     assert line_alignment.aligned_blocks([], [1]) == [] == line_alignment.aligned_blocks([1, 3], [2])
 
 
+def test_short_common_lines_never_hide_a_passage():
+    assert line_alignment.repeated_ranges([1, 9, 2, 3, 4], [5, 3, 6, 9, 7], [4, 30, 4, 2, 4], 10) == [(1, 2)]
+    pick = random.Random(5)
+    for _ in range(3000):
+        size = [pick.choice((0, 1, 3, 6, 12)) for _ in range(7)]
+        later, earlier = ([pick.randrange(7) for _ in range(pick.randrange(14))] for _ in range(2))
+        runs = {tuple(earlier[i:k]) for i in range(len(earlier)) for k in range(i + 1, len(earlier) + 1)}
+        want = {line for i in range(len(later)) for k in range(i + 1, len(later) + 1)
+                if tuple(later[i:k]) in runs and sum(size[x] for x in later[i:k]) >= 10 for line in range(i, k)}
+        found = line_alignment.repeated_ranges(later, earlier, [size[x] for x in later], 10)
+        assert {line for start, stop in found for line in range(start, stop)} == want
+
+
 @pytest.mark.parametrize("hot", [0, 2000])
 def test_repeated_strings_match_brute_force(spark, monkeypatch, hot):
     monkeypatch.setattr(suffix_repeats, "HOT_RUNS", hot)
