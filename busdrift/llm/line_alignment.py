@@ -1,8 +1,8 @@
 """Passages that later documents repeat from earlier ones, found by aligning their lines.
 
-Documents that share a rare line are compared in pairs; for a frequent line, every
-document is compared with the first that has it, so pairs grow with the input and not
-with the square of a line's popularity.  A patience diff aligns the passages of each pair: those
+For each of its shortest passages, a document is compared with the first that has it.
+Longer passages are made up of these, so none is missed, and pairs grow with the input and
+not with the square of a passage's popularity.  A patience diff aligns the passages of each pair: those
 that are unique in both and in the same order anchor the alignment, and the gaps between
 them are aligned in turn.  Aligned blocks are deleted from the later document; the earliest copy always stays.
 """
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from busdrift.llm import texts as T
 from busdrift.llm.storage import read, stored
 
-RARE = 8  # documents that share a rare line, at most
 MIN_WORDS = 10
 LAST = 2**63 - 1
 HASH_BASE, HASH_PRIME = 0x1E3779B97F4A7C15, 2**61 - 1
@@ -144,17 +143,33 @@ def repeated_ranges(later: list[int], earlier: list[int], words: list[int], min_
     return ranges
 
 
-def _lines(batches):
-    for batch in batches:
-        for part, column in T.slices(batch):
-            texts = T.Texts(column)
-            ends = np.flatnonzero(texts.data == 10)
-            starts = np.concatenate([[0], ends[:-1] + 1])
-            words = np.searchsorted(texts.pieces(T.SPACE)[0], np.append(starts, len(texts.data)))
-            counts = np.bincount(texts.owner(starts), minlength=len(texts))
-            yield pa.RecordBatch.from_arrays([
-                part.column("doc"), T.list_column(texts.hashes(starts, ends).view(np.int64), counts, pa.int64()),
-                T.list_column(np.diff(words).astype(np.int32), counts, pa.int32())], ["doc", "lines", "words"])
+def _lines(min_words: int):
+    """The lines of every document, their numbers of words, and the hashes of its
+    shortest passages of at least ``min_words`` words."""
+    def run(batches):
+        for batch in batches:
+            for part, column in T.slices(batch):
+                texts = T.Texts(column)
+                ends = np.flatnonzero(texts.data == 10)
+                starts = np.concatenate([[0], ends[:-1] + 1])
+                words = np.searchsorted(texts.pieces(T.SPACE)[0], np.append(starts, len(texts.data)))
+                owner, line = texts.owner(starts), np.arange(len(starts))
+                counts = np.bincount(owner, minlength=len(texts))
+                close = np.cumsum(counts)[owner]
+                last = np.maximum(np.searchsorted(words, words[:-1] + min_words) - 1, line)
+                first = np.minimum(np.searchsorted(words, words[1:] - min_words, side="right") - 1, line)
+                heads, tails = np.flatnonzero(last < close), np.flatnonzero(first >= (close - counts[owner]))
+                passages = texts.hashes(np.append(starts[heads], starts[first[tails]]), np.append(ends[last[heads]], ends[tails]))
+                holder = np.append(owner[heads], owner[tails])
+                order = np.lexsort((passages, holder))
+                passages, holder = passages[order], holder[order]
+                new = np.append(True, (passages[1:] != passages[:-1]) | (holder[1:] != holder[:-1]))[: len(order)]
+                yield pa.RecordBatch.from_arrays([
+                    part.column("doc"), T.list_column(texts.hashes(starts, ends).view(np.int64), counts, pa.int64()),
+                    T.list_column(np.diff(words).astype(np.int32), counts, pa.int32()),
+                    T.list_column(passages[new].view(np.int64), np.bincount(holder[new], minlength=len(texts)), pa.int64())],
+                    ["doc", "lines", "words", "passages"])
+    return run
 
 
 def _align(min_words: int):
@@ -181,14 +196,10 @@ def repeated_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Blocks of lines to delete: ``doc`` (id and text hash) and its ``blocks``, an array
     of ``start, stop`` line numbers, for each document that repeats earlier ones."""
     lines = stored(docs.select(_document().alias("doc"), "text").mapInArrow(
-        _lines, "doc struct<id:long,key:long>, lines array<long>, words array<int>").dropDuplicates(["doc"]), "lines")
-    there = lines.select("doc", F.explode(F.array_distinct(F.filter(F.arrays_zip("lines", "words"), lambda x: x["words"] > 0)["lines"])).alias("line"))
-    shared = there.groupBy("line").agg(F.count("*").alias("n"), F.min("doc").alias("first")).where("n > 1")
-    there = there.join(shared, "line")
-    frequent = there.where(F.col("n") > RARE).select("doc", F.col("first").alias("source"))
-    group = there.where(F.col("n") <= RARE).groupBy("line").agg(F.collect_list("doc").alias("docs"))
-    rare = group.select(F.explode("docs").alias("doc"), "docs").select("doc", F.explode("docs").alias("source"))
-    pairs = frequent.unionByName(rare).where("source < doc").distinct()
+        _lines(min_words), "doc struct<id:long,key:long>, lines array<long>, words array<int>, passages array<long>").dropDuplicates(["doc"]), "lines")
+    there = lines.select("doc", F.explode("passages").alias("passage"))
+    shared = there.groupBy("passage").agg(F.count("*").alias("n"), F.min("doc").alias("source")).where("n > 1")
+    pairs = there.join(shared, "passage").where("source < doc").select("doc", "source").distinct()
     both = (pairs.join(lines.select("doc", F.col("lines").alias("later"), "words"), "doc")
             .join(lines.select(F.col("doc").alias("source"), F.col("lines").alias("earlier")), "source"))
     blocks = both.select("doc", "later", "words", "earlier").mapInArrow(_align(min_words), "doc struct<id:long,key:long>, start int, stop int")

@@ -112,6 +112,20 @@ def test_later_copies_of_passages_are_cut(spark):
     assert left == {0: texts[0], 1: own[1], 2: own[2], 3: texts[3], 4: texts[4], 5: ""}
 
 
+def test_passages_of_frequent_lines_are_cut(spark):
+    pick = random.Random(6)
+    lines = ["", "one", "two words", "three short words", "and four short words", "\t", "a line of as many as ten words in all"]
+    made = [[pick.choice(lines) for _ in range(pick.randrange(1, 16))] for _ in range(60)]
+    left, seen = {}, set()
+    for k, text in enumerate(made):
+        runs = [(i, n) for i in range(len(text)) for n in range(i + 1, len(text) + 1) if len(" ".join(text[i:n]).split()) >= 10]
+        cut = {line for i, n in runs if tuple(text[i:n]) in seen for line in range(i, n)}
+        seen |= {tuple(text[i:n]) for i, n in runs}
+        left[k] = "\n".join(line for i, line in enumerate(text) if i not in cut)
+    found = line_alignment.without_repeated_blocks(docs(spark, ["\n".join(text) for text in made])).collect()
+    assert {r.doc_id: r.text for r in found} == left
+
+
 def test_moved_and_repeated_lines_align():
     assert line_alignment.aligned_blocks([1, 2, 3, 9, 4, 5], [7, 1, 2, 3, 4, 5]) == [(0, 3), (4, 6)]
     assert line_alignment.aligned_blocks([1, 1, 1], [1, 1, 1]) == [(0, 3)]
