@@ -89,6 +89,14 @@ def test_near_duplicates_match_exact_multiset_similarity(spark):
     assert found == {i: top(i) for i in range(len(texts))}
 
 
+def test_near_copies_are_found_among_thousands_of_texts_from_one_template(spark):
+    template = prose(1, 244).split()  # two texts share three quarters of their shingles
+    own = [prose(seed + 10, 40).split() for seed in range(2000)]
+    own += [own[k][:12] + prose(k + 5000, 28).split() for k in range(0, 2000, 5)]  # near copies, at 0.82
+    found = {r.doc_id: r.class_id for r in bag_minhash.near_duplicates(docs(spark, [" ".join(template + words) for words in own])).collect()}
+    assert found == {i: i if i < 2000 else (i - 2000) * 5 for i in range(len(own))}
+
+
 def test_signatures_estimate_weighted_jaccard():
     ids, one, two = np.arange(60), np.repeat([1, 2, 7], 20), np.repeat([2, 2, 4], 20)
     sketch = lambda w: bag_minhash.bag_signatures(ids, w, np.zeros(60, int), 1, 4000)[0]
