@@ -52,7 +52,7 @@ def gated_landing_kpis(spark: SparkSession, tables_dir: str, out: str | None = N
     rs.write_checks(rs.check_responses(responses), f"{out}/checks")
     gated = sh.gate_polls(rs.good_responses(responses), routes_table(spark, tables_dir),
                           poll_time=F.col("requested_at")).where("in_window")
-    rs.land(gated.select(*responses.columns), f"{out}/landed")
+    rs.land(gated.select(*responses.columns), f"{out}/landed", attempts=responses)
     polls = read_envelopes(spark, f"{out}/landed")
     return store_kpis(spark, kpis_from_polls(polls, as_of=None), f"{out}/kpis")
 

@@ -27,6 +27,10 @@ LANDED_TEXT = T.StructType([T.StructField("value", T.StringType()),
                             T.StructField("date", T.StringType())])
 
 
+# A body must be JSON as the standard has it; Spark's reader would also take these.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _stripped(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+\z", "")
 
@@ -36,9 +40,9 @@ def verdict(status_code: Column, body: Column) -> Column:
 
     A parser stops after the first JSON value, so the body is read as the first of two
     elements: anything after it moves or spoils the second.  An object that repeats a key
-    is still one complete object.
+    is still one complete object.  Numbers of more than 1,000 digits are not accepted.
     """
-    both = F.from_json(F.concat(F.lit("["), body, F.lit(',"<end>"]')), "array<string>")
+    both = F.from_json(F.concat(F.lit("["), body, F.lit(',"<end>"]')), "array<string>", STRICT_JSON)
     whole = (F.array_size(both) == 2) & (F.get(both, 1) == "<end>")
     is_object = F.coalesce(whole & _stripped(body).startswith("{"), F.lit(False))
     return (F.when(status_code.isNull(), "no_response")
@@ -104,13 +108,16 @@ def envelope_lines(responses: DataFrame) -> DataFrame:
     return env.withColumn("_meta", meta).select(line.alias("value"), "date")
 
 
-def land(responses: DataFrame, path: str) -> None:
+def land(responses: DataFrame, path: str, attempts: DataFrame | None = None) -> None:
     """Store envelopes of good responses as JSON Lines, by date and landing.
 
-    A landing is named by a digest of its responses, so it adds to what earlier ones
-    stored for the same dates, and landing the same responses again replaces itself.
+    A landing is named by a digest of its attempts' ids and times, so it adds to what
+    earlier ones stored for the same dates, and landing the same attempts again replaces
+    itself.  ``attempts`` are the rows that ``responses`` were chosen from, if it would
+    cost work to choose them a second time.
     """
-    digest = responses.agg(F.count("*"), F.expr("bit_xor(xxhash64(*))")).first()
+    named = responses if attempts is None else attempts
+    digest = named.agg(F.count("*"), F.expr("bit_xor(xxhash64(response_id, received_at))")).first()
     lines = envelope_lines(responses).withColumn("landing", F.lit(f"{digest[0]}_{(digest[1] or 0) % 2**64:016x}"))
     (lines.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("date", "landing").text(path))

@@ -1,7 +1,9 @@
 """Response validation and landing: against SQL, round trips, and made-up bodies."""
 
 import datetime as dt
+import json
 import os
+import random
 import tempfile
 
 import pytest
@@ -73,13 +75,40 @@ def test_landing_names_and_keeps_unknown_fields(spark):
 
 
 def test_damaged_bodies_are_rejected(spark):
-    # made-up bodies: text after the object, a second value, broken ends, and odd but whole ones
-    bad = ['{"a":1} {"b":2}', '{"Services":[]} x }', '{"a":1},"<end>"', '{"a":1}] [', '"{a}"', '{"a":1', "{", "null", "{'a' 1}"]
+    # made-up bodies: text after the object, a second value, broken ends, spellings that only
+    # lenient readers take, and odd but whole ones
+    bad = ["{'Services':[]}", '{"a":NaN}', '{"a":+INF}', '{"a":-Infinity}', '{"a":01}', '{"a":1,}', '{a:1}', '{"a":"\\x"}',
+           '{"a":1} {"b":2}', '{"Services":[]} x }', '{"a":1},"<end>"', '{"a":1}] [', '"{a}"', '{"a":1', "{", "null", "{'a' 1}"]
     good = ['{"a":1}', ' \n{"Services":"none"}\t', '{"a":1,"a":2}', '{}', '{"a":"]"}']
     got = rs.check_responses(_responses(spark, [(200, b) for b in bad + good])).orderBy("response_id").collect()
     assert [r.verdict for r in got] == ["bad_json"] * len(bad) + ["ok"] * len(good)
 
 
+def test_verdicts_agree_with_a_strict_parser(spark):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text, parse_constant=refuse), dict)
+        except ValueError:
+            return False
+
+    # one whole body made up for the test, damaged in thousands of ways
+    whole = ('{"BusStopCode":"01012","Services":[{"ServiceNo":"10","Monitored":1,"X":-1.5e+3,'
+             '"NextBus":{"Load":"S\\u0045A","Rtt":null,"Ok":true}}]}')
+    pick = random.Random(5)
+    bodies = [whole]
+    for _ in range(3000):
+        text, i, c = list(whole), pick.randrange(len(whole)), pick.choice("{}[]\",:'\\ntf0+-.eE1 \n#/N")
+        text[i: i + pick.randint(0, 1)] = pick.choice((c, ""))
+        bodies.append("".join(text))
+    want = ["ok" if is_object(b) else "bad_json" for b in bodies]
+    assert 100 < want.count("ok") < 2900
+    got = rs.check_responses(_responses(spark, [(200, b) for b in bodies])).orderBy("response_id").collect()
+    assert [(b, r.verdict) for b, r in zip(bodies, got)] == list(zip(bodies, want))
+
+
 def test_landings_add_up_and_can_be_repeated(spark):
     # made-up bodies, some with fields of a type that polls do not have
     first = _responses(spark, [(200, '{"Services":"none"}'), (200, '{"Services":[{"ServiceNo":"10","NextBus":""}]}')])
