@@ -16,6 +16,9 @@ ON_TIME_MINUTES = 2.0
 PRE_MINUTES = 5
 POST_MINUTES = 20
 
+# A poll file that landed more than this many days after its poll time has a wrong poll time.
+MAX_LANDING_DAYS = 366
+
 # Crowding codes of the arrival feed and the category each maps to; anything else is unknown.
 LOAD_LABELS = {"SEA": "light", "SDA": "medium", "LSD": "heavy"}
 

@@ -1,7 +1,8 @@
 """Jobs over route timetables and the service-hours gate.
 
 Without explicit dates, windows are built for every date from the first to the last
-date on which a poll was made, which is the span the gate needs.
+date on which a poll was made, which is the span the gate needs.  A poll whose clock was
+far out adds no dates.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from busdrift.config import MAX_LANDING_DAYS
 from busdrift.functions.categories import day_type
 from busdrift.functions.rounding import as_value, pct_hundredths
 from busdrift.operators import service_hours as sh
@@ -38,10 +40,16 @@ def routes_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sh.route_rows(read_route_pages(spark, f"{tables_dir}/route_pages.parquet"))
 
 
-def poll_date_span(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
-    """First and last poll date (two scalars of one aggregate)."""
-    row = snapshot_scan(polls_table(spark, tables_dir)).agg(
-        F.min("date").alias("d0"), F.max("date").alias("d1")).first()
+def poll_date_span(spark: SparkSession, tables_dir: str) -> tuple[str | None, str | None]:
+    """First and last date on which polls were made (two scalars of one aggregate).
+
+    A poll dated after its file landed, or over ``MAX_LANDING_DAYS`` before, comes from a
+    clock that was wrong; it does not stretch the span.
+    """
+    landed, made = F.col("file_mtime").cast("date"), F.col("date").cast("date")
+    row = (snapshot_scan(polls_table(spark, tables_dir))
+           .where(made.between(F.date_sub(landed, MAX_LANDING_DAYS), landed))
+           .agg(F.min("date").alias("d0"), F.max("date").alias("d1")).first())
     return row["d0"], row["d1"]
 
 

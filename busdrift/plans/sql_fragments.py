@@ -276,7 +276,8 @@ def window_sql(date: str, pre: int = 5, post: int = 20) -> dict[str, str]:
 
 
 POLL_SPAN = """
-span AS (SELECT min(CAST(date AS DATE)) AS d0, max(CAST(date AS DATE)) AS d1 FROM scan),
+span AS (SELECT min(CAST(date AS DATE)) AS d0, max(CAST(date AS DATE)) AS d1 FROM scan
+         WHERE CAST(date AS DATE) BETWEEN CAST(file_mtime AS DATE) - 366 AND CAST(file_mtime AS DATE)),
 dates AS (SELECT CAST(unnest(generate_series(CAST(d0 AS TIMESTAMP), CAST(d1 AS TIMESTAMP),
                                              INTERVAL 1 DAY)) AS DATE) AS date FROM span)"""
 

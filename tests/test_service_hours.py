@@ -9,6 +9,7 @@ from busdrift.functions.timeparse import hhmm_minutes
 from busdrift.operators import service_hours as sh
 from busdrift.plans import service_hours as jobs
 from busdrift.sources import schemas
+from tests import golden
 from tests.conftest import assert_same_as_sql, data_dir
 
 # (stop, WD first/last, SAT first/last, SUN first/last); made-up timetable rows
@@ -108,6 +109,23 @@ def test_time_audit(spark):
     assert got[("22010", "WD_LastBus", "valid")] == 1
 
 
+def test_wrong_clocks_do_not_stretch_the_default_dates(spark, tmp_path):
+    rows = golden.poll_rows()
+    for year in ("9999", "0001"):  # made-up polls of a stop whose clock is wrong
+        rows.append(dict(rows[0], source_file=f"22009/{year}-12-31_08-00-00.json", ingestion_timestamp=f"{year}-12-31T08:00:00"))
+    rows.append(dict(rows[0], source_file="22009/x.json", ingestion_timestamp="2026-04-02T08:00:00",
+                     file_mtime=dt.datetime(2026, 4, 3, 9)))
+    golden.polls_df(spark, rows).write.parquet(f"{tmp_path}/arrival_polls.parquet")
+    assert jobs.poll_date_span(spark, str(tmp_path)) == ("2026-03-30", "2026-04-02")
+    golden.polls_df(spark, rows[-2:-1]).write.parquet(f"{tmp_path}/none/arrival_polls.parquet")
+    route = [{"page_skip": 0, "fetched_at": dt.datetime(2026, 3, 29), "value": [
+        {"ServiceNo": "10", "BusStopCode": "22009", "WD_FirstBus": "0530", "WD_LastBus": "2330"}]}]
+    pages = spark.createDataFrame(route, schemas.ROUTE_PAGES)
+    for folder, days in ((tmp_path, 4), (tmp_path / "none", 0)):
+        pages.write.parquet(f"{folder}/route_pages.parquet")
+        assert jobs.service_window_table(spark, str(folder)).count() == days
+
+
 JOBS = ["route_pages_scan", "service_window_table", "service_window_anomalies",
         "route_time_audit", "stop_service_counts", "poll_service_gate", "gate_pass_rates",
         "gated_daily_kpis", "observed_service_hours", "unrouted_services", "silent_services"]
