@@ -9,23 +9,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from busdrift.operators.kpis import daily_kpis
 from busdrift.operators.matching import match_snapshots
-from busdrift.operators.observations import KPI_SLOT_FIELDS, observations
+from busdrift.operators.observations import observations
 from busdrift.operators.snapshots import snapshot_columns, snapshots
 from busdrift.functions.timeparse import timestamp_text
 from busdrift.session import checkpoint_root
 from busdrift.sources import schemas
 from busdrift.sources.schemas import SERIES_KEY
-from busdrift.sources.polls import snapshot_scan, with_poll_time
+from busdrift.sources.polls import snapshot_scan
 from busdrift.sources.sinks import read_table, write_by_date, write_kpis
+from busdrift.streaming.batches import add_batch, read_dates
 
-OBS_WITH_BATCH = schemas.T.StructType(
-    list(schemas.OBSERVATIONS.fields) + [schemas.T.StructField("batch_id", schemas.L)])
 BOARD_KEY = ["bus_stop_code", "service_no", "operator"]
 BOARD = [schemas.SNAPSHOTS[n] for n in
          ("bus_stop_code", "service_no", "operator", "fetch_timestamp_ts", "source_file",
           "bus1_eta", "bus2_eta", "bus3_eta", "bus1_load_category", "bus2_load_category",
           "bus3_load_category")]
 BOARD_BUCKETS = 16
+POLL_COUNTS = schemas.T.StructType([
+    schemas.T.StructField("date", schemas.S), schemas.T.StructField("bus_stop_code", schemas.S),
+    schemas.T.StructField("window_start", schemas.NTZ), schemas.T.StructField("fetch_timestamp", schemas.S),
+    schemas.T.StructField("rows", schemas.L)])
 KEEP_ALL = "36500d"
 BOARD_SCHEMA = schemas.T.StructType(BOARD + [schemas.T.StructField("bucket", schemas.T.IntegerType())])
 
@@ -69,32 +72,6 @@ def _run(stream: DataFrame, fn, checkpoint: str, available_now: bool = True) ->
     return writer.start()
 
 
-def _store_batch(batch: DataFrame, batch_id: int, store: str, as_of: str | None) -> None:
-    """Observations of one batch into the store, under its batch id (idempotent).
-
-    Files are sorted by series so that reads of a few series skip most row groups.
-    """
-    obs = observations(batch, as_of).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    obs = obs.sortWithinPartitions("date", "batch_id", *SERIES_KEY)
-    write_by_date(obs, store, partition_cols=("date", "batch_id"))
-
-
-def _store(spark: SparkSession, store: str) -> DataFrame:
-    return read_table(spark, store, OBS_WITH_BATCH).drop("batch_id")
-
-
-def _days(spark: SparkSession, store: str, dates: list[str]) -> DataFrame:
-    """Stored observations of some dates, listing no other date's folder."""
-    paths = [f"{store}/date={d}" for d in dates]
-    stored = spark.read.schema(OBS_WITH_BATCH).option("basePath", store).parquet(*paths)
-    return stored.select(*schemas.OBSERVATIONS.fieldNames())
-
-
-def _dates_of(batch: DataFrame, as_of: str | None) -> list[str]:
-    """Distinct dates a batch's polls fall on (a handful per batch)."""
-    return [r[0] for r in with_poll_time(batch, as_of).select("date").distinct().collect()]
-
-
 def start_observation_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
                              fmt: str = "parquet", as_of: str | None = None,
                              available_now: bool = True, max_files_per_trigger: int | None = None,
@@ -121,20 +98,20 @@ def incremental_kpis_batch(spark: SparkSession, store: str, kpis: str,
     """The work of one batch of ``start_incremental_kpis``; safe to run twice.
 
     A batch's observations are stored under its id, and every date that gained some is
-    recomputed whole from that date's folders and replaced.  Dates whose polls carry no
+    recomputed whole from that date's observations and replaced.  Dates whose polls carry no
     usable slot gain nothing and keep their KPIs.
     """
     checkpoint_root(spark)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        obs = observations(batch, as_of).persist()
         try:
-            _store_batch(batch, batch_id, store, as_of)
-            dates = [r[0] for r in observations(batch, as_of, KPI_SLOT_FIELDS).select("date").distinct().collect()]
+            dates = add_batch(obs, store, batch_id, SERIES_KEY)
         finally:
-            batch.unpersist()
+            obs.unpersist()
         if dates:
-            write_kpis(daily_kpis(match_snapshots(snapshots(_days(spark, store, dates)))), kpis)
+            stored = read_dates(spark, store, schemas.OBSERVATIONS, dates)
+            write_kpis(daily_kpis(match_snapshots(snapshots(stored))), kpis)
 
     return each
 
@@ -180,12 +157,16 @@ def arrival_board_batch(spark: SparkSession, store: str, board: str, as_of: str
         spark.createDataFrame([], BOARD_SCHEMA).write.partitionBy("bucket").parquet(board)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        if not _dates_of(batch, as_of):
-            return
-        _store_batch(batch, batch_id, store, as_of)
+        obs = observations(batch, as_of).persist()
+        try:
+            if add_batch(obs, store, batch_id, SERIES_KEY):
+                update(obs)
+        finally:
+            obs.unpersist()
+
+    def update(seen: DataFrame) -> None:
         current = read_table(spark, board, BOARD_SCHEMA)
-        fresh = (observations(batch, as_of)
-                 .groupBy(*BOARD_KEY).agg(F.max("fetch_timestamp").alias("t")))
+        fresh = seen.groupBy(*BOARD_KEY).agg(F.max("fetch_timestamp").alias("t"))
         before = current.select(*[F.col(k).alias(f"_{k}") for k in BOARD_KEY],
                                 timestamp_text(F.col("fetch_timestamp_ts")).alias("t0"))
         latest = (fresh.join(before, _same_key(fresh, before), "left")
@@ -193,7 +174,7 @@ def arrival_board_batch(spark: SparkSession, store: str, board: str, as_of: str
                   .checkpoint(eager=True))
         dates = [r[0] for r in latest.select(F.substring("fetch_timestamp", 1, 10))
                  .distinct().collect()]
-        obs = _store(spark, store).where(F.col("date").isin(dates))
+        obs = read_dates(spark, store, schemas.OBSERVATIONS, dates)
         wanted = latest.select(*[F.col(k).alias(f"_{k}") for k in BOARD_KEY],
                                F.col("fetch_timestamp").alias("_t"))
         needed = obs.join(wanted, _same_key(obs, wanted)
@@ -254,22 +235,19 @@ def poll_counts_batch(partials: str, window_minutes: int = 10, as_of: str | None
     def each(batch: DataFrame, batch_id: int) -> None:
         scan = snapshot_scan(batch, as_of).withColumn(
             "poll", F.col("fetch_timestamp").cast("timestamp_ntz"))
-        part = (scan.groupBy("bus_stop_code", window_start(F.col("poll"), window_minutes)
+        part = (scan.groupBy("date", "bus_stop_code", window_start(F.col("poll"), window_minutes)
                              .alias("window_start"), "fetch_timestamp")
-                .agg(F.count(F.lit(1)).alias("rows"))
-                .withColumn("batch_id", F.lit(batch_id).cast("long")))
-        write_by_date(part, partials, partition_cols=("batch_id",))
+                .agg(F.count(F.lit(1)).alias("rows")).persist())
+        try:
+            add_batch(part, partials, batch_id, ["bus_stop_code", "fetch_timestamp"])
+        finally:
+            part.unpersist()
 
     return each
 
 
 def read_poll_counts(spark: SparkSession, partials: str, window_minutes: int = 10) -> DataFrame:
-    schema = schemas.T.StructType([
-        schemas.T.StructField("bus_stop_code", schemas.S),
-        schemas.T.StructField("window_start", schemas.NTZ),
-        schemas.T.StructField("fetch_timestamp", schemas.S),
-        schemas.T.StructField("rows", schemas.L), schemas.T.StructField("batch_id", schemas.L)])
-    per_poll = read_table(spark, partials, schema).groupBy(
+    per_poll = read_dates(spark, partials, POLL_COUNTS).groupBy(
         "bus_stop_code", "window_start", "fetch_timestamp").agg(F.sum("rows").alias("rows"))
     return per_poll.groupBy("bus_stop_code", "window_start").agg(
         F.sum("rows").cast("long").alias("landed_rows"),

@@ -14,7 +14,8 @@ from busdrift.operators.matching import match_snapshots
 from busdrift.operators.observations import observations
 from busdrift.operators.snapshots import snapshot_view, snapshots
 from busdrift.sources.polls import snapshot_scan
-from busdrift.streaming import jobs
+from busdrift.sources import schemas
+from busdrift.streaming import batches, jobs
 from tests import golden
 from tests.conftest import rows_of
 
@@ -63,6 +64,35 @@ def test_incremental_kpis_equal_batch_and_survive_restart(spark):
         match_snapshots(snapshots(observations(golden.polls_df(spark, rows + rows[-1:]))))))
 
 
+def test_many_small_batches_leave_few_folders_to_read(spark, monkeypatch):
+    monkeypatch.setattr(batches, "MERGE_AFTER", 4)
+    rows = _rows() + golden.poll_rows("22010")
+    run = tempfile.mkdtemp(prefix="stream-run-")
+    kpis = jobs.incremental_kpis_batch(spark, f"{run}/obs", f"{run}/kpis")
+    board = jobs.arrival_board_batch(spark, f"{run}/board-obs", f"{run}/board")
+    counts = jobs.poll_counts_batch(f"{run}/counts")
+    for n, row in enumerate(rows):
+        batch = golden.polls_df(spark, [row])
+        for each in (kpis, board, counts) if n % 5 == 0 else (kpis,):
+            each(batch, n)
+        if n in (3, 4):  # a batch that is run again after a merge, and after none
+            kpis(batch, n)
+    every_fifth = golden.polls_df(spark, rows[::5])
+    polls = golden.polls_df(spark, rows)
+    want = rows_of(daily_kpis(match_snapshots(snapshots(observations(polls)))))
+    assert rows_of(jobs.read_kpi_table(spark, f"{run}/kpis")) == want
+    assert rows_of(jobs.read_poll_counts(spark, f"{run}/counts").select("landed_rows")).total() > 0
+    assert jobs.read_poll_counts(spark, f"{run}/counts").agg(F.sum("landed_rows")).first()[0] == every_fifth.count()
+    merged, loose = batches.folders(spark, f"{run}/obs", golden.DAY)
+    assert len(merged) == 3 and len(loose) < 4
+    # a merge that never finished does not count
+    half = f"{run}/obs/_merged/date={golden.DAY}/upto=900"
+    os.makedirs(half)
+    assert batches.folders(spark, f"{run}/obs", golden.DAY) == (merged, loose)
+    stored = batches.read_dates(spark, f"{run}/obs", schemas.OBSERVATIONS)
+    assert rows_of(stored) == rows_of(observations(polls))
+
+
 def test_observation_ingest_is_exactly_once(spark):
     rows = _rows()
     src, run = _source(spark, rows)
