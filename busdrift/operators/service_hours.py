@@ -31,14 +31,14 @@ def route_rows(pages: DataFrame) -> DataFrame:
     return pages.select("page_skip", F.inline("value")).select("page_skip", *ROUTE_FIELDS)
 
 
-def stop_timetable(routes: DataFrame) -> DataFrame:
-    """Per stop: route row count and, per day type, earliest valid first bus and latest
-    valid last bus in minutes after midnight (each taken independently)."""
+def stop_timetable(routes: DataFrame, *keys: str) -> DataFrame:
+    """Per stop (and ``keys``, if given): route row count and, per day type, earliest valid
+    first bus and latest valid last bus in minutes after midnight (each taken independently)."""
     aggs = [F.count(F.lit(1)).alias("route_rows")]
     for d in DAY_TYPES:
         aggs += [F.min(hhmm_minutes(F.col(f"{d}_FirstBus"))).alias(f"{d}_first"),
                  F.max(hhmm_minutes(F.col(f"{d}_LastBus"))).alias(f"{d}_last")]
-    return (routes.groupBy(F.col("BusStopCode").alias("bus_stop_code")).agg(*aggs))
+    return routes.groupBy(*keys, F.col("BusStopCode").alias("bus_stop_code")).agg(*aggs)
 
 
 def _pick(dt: Column, suffix: str) -> Column:

@@ -9,7 +9,11 @@ from busdrift.operators import poll_audits as pa
 from busdrift.operators.observations import KPI_SLOT_FIELDS, observations
 from busdrift.plans import sql_fragments as q
 from busdrift.plans.core import polls_table
+from busdrift.session import run_folder
+from busdrift.operators import quality_checks as qc
+from busdrift.sources import schemas
 from busdrift.sources.polls import select_day, snapshot_scan as scan_of, with_poll_time
+from busdrift.sources.sinks import write_by_date
 
 
 def _scan(spark, tables_dir, as_of=None):
@@ -130,3 +134,40 @@ LOAD_CODE_AUDIT_SQL = f"""WITH {q.OBSERVATIONS}
 SELECT date, operator, load, {q.load_label(q.load_code('load'))} AS load_category,
   CAST(count(*) AS BIGINT) AS observations
 FROM obs GROUP BY ALL"""
+
+
+def failing_polls(spark: SparkSession, path: str) -> DataFrame:
+    """The poll files set aside by ``poll_quality_checks``, with the checks each one fails."""
+    return spark.read.schema(schemas.FAILING_POLLS).parquet(path)
+
+
+def poll_quality_checks(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Check every landed file and report each check per day; failing files are stored
+    unchanged at ``out``, by date."""
+    out = out or run_folder(spark, "failing_polls")
+    timed = with_poll_time(polls_table(spark, tables_dir))
+    failing = qc.failed_checks(timed).where(F.size("failed_checks") > 0)
+    spark.createDataFrame([], schemas.FAILING_POLLS).write.mode("append").parquet(out)
+    write_by_date(failing.select(*schemas.FAILING_POLLS.fieldNames()), out)
+    return qc.check_report(timed, failing_polls(spark, out))
+
+
+_ETA = q.eta_seconds("x.EstimatedArrival", "CAST(fetch_timestamp AS TIMESTAMP)")
+POLL_QUALITY_CHECKS_SQL = f"""WITH {q.POLL_TIME},
+files AS (SELECT *, row_number() OVER () AS id, count(*) OVER (PARTITION BY bus_stop_code, fetch_timestamp) AS landings FROM scan),
+slots AS (
+  SELECT id, fetch_timestamp, unnest([s.NextBus, s.NextBus2, s.NextBus3]) AS x
+  FROM (SELECT id, fetch_timestamp, unnest(data.Services) AS s FROM files)),
+bad AS (
+  SELECT id, bool_or({_ETA} IS NULL) AS eta, bool_or(x.Load IS NULL OR x.Load NOT IN ('SEA', 'SDA', 'LSD')) AS load
+  FROM slots WHERE x.EstimatedArrival <> '' GROUP BY id),
+judged AS (
+  SELECT date, unnest([
+    {{'c': 'envelope_time', 'f': env_t IS NULL}}, {{'c': 'file_name', 'f': file_t IS NULL}},
+    {{'c': 'times_agree', 'f': coalesce(env_t <> file_t, false)}}, {{'c': 'payload', 'f': data IS NULL OR data.Services IS NULL}},
+    {{'c': 'arrival_time', 'f': coalesce(eta, false)}}, {{'c': 'load_code', 'f': coalesce(load, false)}},
+    {{'c': 'single_landing', 'f': landings > 1}}]) AS k
+  FROM files LEFT JOIN bad USING (id))
+SELECT date, k.c AS "check", count(*) AS files, count(*) FILTER (WHERE k.f) AS failed,
+  {q.PCT('count(*) FILTER (WHERE k.f)', 'count(*)')} AS pct_failed
+FROM judged GROUP BY date, k.c"""

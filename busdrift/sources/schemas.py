@@ -29,6 +29,9 @@ POLLS = T.StructType([
     T.StructField("bus_stop_code", S), T.StructField("file_mtime", NTZ),
     T.StructField("data", PAYLOAD)])
 
+# A poll file set aside, with the names of the checks it fails.
+FAILING_POLLS = T.StructType([*POLLS.fields, T.StructField("failed_checks", T.ArrayType(S)), T.StructField("date", S)])
+
 # One landed envelope as stored by the landing job (JSON Lines, partitioned by date).
 ENVELOPE = T.StructType([
     T.StructField("source_file", S), T.StructField("ingestion_timestamp", S),
