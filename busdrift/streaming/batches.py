@@ -62,10 +62,15 @@ def add_batch(rows: DataFrame, table: str, batch_id: int, order: list[str]) -> l
     return dates
 
 
+def dates_of(spark: SparkSession, table: str) -> list[str]:
+    """The dates that a table has, in order."""
+    return sorted(p.rsplit("/date=", 1)[1] for p in _found(spark, f"{table}/date=*"))
+
+
 def read_dates(spark: SparkSession, table: str, schema: T.StructType, dates: list[str] | None = None) -> DataFrame:
     """Rows of some dates, or of all, in the columns of ``schema``; no other date is listed."""
     if dates is None:
-        dates = [p.rsplit("/date=", 1)[1] for p in _found(spark, f"{table}/date=*")]
+        dates = dates_of(spark, table)
     merged, loose = (sum(found, []) for found in zip(*(folders(spark, table, d) for d in dates))) if dates else ([], [])
     parts = [spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.fieldNames())
              for base, paths in ((f"{table}/_merged", merged), (table, loose)) if paths]

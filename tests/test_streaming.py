@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from busdrift.operators import service_hours as sh
 from busdrift.operators.kpis import daily_kpis
 from busdrift.operators.matching import match_snapshots
 from busdrift.operators.observations import observations
 from busdrift.operators.snapshots import snapshot_view, snapshots
 from busdrift.sources.polls import snapshot_scan
 from busdrift.sources import schemas
-from busdrift.streaming import batches, jobs
+from busdrift.streaming import alerts, batches, jobs
 from tests import golden
 from tests.conftest import rows_of
 
@@ -152,6 +153,38 @@ def test_incremental_kpis_over_landed_envelopes(spark):
     assert rows_of(jobs.read_kpi_table(spark, f"{run}/kpis")) == want
 
 
+def test_silence_alerts_appear_and_are_closed(spark):
+    # made-up polls of two stops: 22010 falls silent and is heard again the next day
+    def poll(stop, at, landed=2):
+        t = dt.datetime.fromisoformat(at)
+        return dict(golden.poll_rows(stop)[0], source_file=f"{stop}/{at.replace(' ', '_').replace(':', '-')}.json",
+                    ingestion_timestamp=at.replace(" ", "T"), file_mtime=t + dt.timedelta(seconds=landed))
+
+    route = [{"page_skip": 0, "fetched_at": dt.datetime(2026, 3, 29), "value": [
+        {"ServiceNo": "10", "BusStopCode": s, "WD_FirstBus": "0800", "WD_LastBus": "2355"} for s in ("22009", "22010")]}]
+    routes = sh.route_rows(spark.createDataFrame(route, schemas.ROUTE_PAGES))
+    run = tempfile.mkdtemp(prefix="alerts-")
+    each = alerts.silence_batch(routes, f"{run}/store", f"{run}/alerts")
+    n = 0
+    at = lambda text: dt.datetime.fromisoformat(text)
+
+    def after(*rows):
+        nonlocal n
+        n += 1
+        for _ in range(2):  # a batch that is run again changes nothing
+            each(golden.polls_df(spark, list(rows)), n)
+        return {(r.bus_stop_code, r.silent_from): (r.alert_at, r.back_at) for r in alerts.read_alerts(spark, f"{run}/alerts").collect()}
+
+    after(poll("22009", "2026-03-30 08:00:00"), poll("22010", "2026-03-30 08:00:00"))
+    assert after(poll("22009", "2026-03-30 08:09:00")) == {}
+    silence = {("22010", at("2026-03-30 08:00:02")): (at("2026-03-30 08:10:02"), None)}
+    assert after(poll("22009", "2026-03-30 08:15:00"), poll("22010", "2026-03-30 08:01:00", landed=9000)) == silence
+    found = after(poll("22010", "2026-03-30 08:20:00"))
+    assert found == {("22010", at("2026-03-30 08:00:02")): (at("2026-03-30 08:10:02"), at("2026-03-30 08:20:02"))}
+    later = after(poll("22010", "2026-03-31 07:56:00"))
+    assert len(later) == 3 and later["22009", at("2026-03-30 08:15:02")] == (at("2026-03-30 08:25:02"), None)
+
+
 JOBS = {
     "kpis": (jobs.start_incremental_kpis, ("obs", "out"), jobs.read_kpi_table),
     "ingest": (jobs.start_observation_ingest, ("out",), jobs.read_observation_table),
