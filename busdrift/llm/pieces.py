@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -30,7 +31,7 @@ from busdrift.llm.storage import read
 
 MODEL = "piece_bpe_32k"
 BLANK = "▁"  # how pieces write a space
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 _PART = re.compile(r" *[^ ]+| +\Z")
 
 
@@ -127,8 +128,13 @@ class Pieces:
         spec.precompiled_charsmap, spec.add_dummy_prefix, spec.remove_extra_whitespaces = b"", False, False
         self.model = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
         self.end = self.model.eos_id()
+        self._forget()
+
+    def _forget(self):
+        """Start anew with the parts that were segmented: each one's number, all their ids
+        laid end to end, and where each one's ids start."""
         self.known: dict[str, int] = {}
-        self.ids, self.starts = [], [0]
+        self.ids, self.starts = array("i"), array("q", [0])
 
     @staticmethod
     def _surface(piece) -> bytes:
@@ -141,13 +147,13 @@ class Pieces:
     def _codes(self, parts: list[str]) -> np.ndarray:
         """Each part's number among the parts that were segmented so far."""
         if len(self.known) > REMEMBERED:
-            self.known, self.ids, self.starts = {}, [], [0]
+            self._forget()
         new = [p for p in dict.fromkeys(parts) if p not in self.known]
         if new:
             for part, ids in zip(new, self.model.encode(new, num_threads=1)):
                 self.known[part] = len(self.known)
-                self.ids.append(np.array(ids, np.int32))
-                self.starts.append(self.starts[-1] + len(ids))
+                self.ids.extend(ids)
+                self.starts.append(len(self.ids))
         return np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -162,10 +168,10 @@ class Pieces:
             parts += mine
             counts.append(len(mine))
         codes = self._codes(parts)
-        ids, starts = np.concatenate([*self.ids, np.zeros(0, np.int32)]), np.array(self.starts)
+        starts = np.array(self.starts)
         lengths = starts[codes + 1] - starts[codes]
         ends = np.cumsum(lengths)
-        ids = ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[codes] - (ends - lengths), lengths)]
+        ids = np.array(self.ids)[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[codes] - (ends - lengths), lengths)]
         bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)]
         n_pieces = np.diff(bounds)
         stops = np.cumsum(self.sizes[ids])
@@ -192,13 +198,13 @@ def pieces(model: str = MODEL, folder: str | None = None) -> Pieces:
     return Pieces(os.path.join(folder or os.environ["TOKENIZER_DIR"], f"{model}.model"))
 
 
-def encoded(docs: DataFrame, columns: list[str], model: str = MODEL, folder: str | None = None) -> DataFrame:
+def encoded(docs: DataFrame, columns: list[str], model: str = MODEL, folder: str | None = None, decode: bool = False) -> DataFrame:
     """``columns`` of every document with its pieces: ``ids``, and the bytes of the text that
     each one covers, from ``begins`` to before ``ends``.
 
     Ids are those that the sentencepiece library gives, without sampling and without start
     or end ids.  A null text is an empty one and has no pieces.  A piece for the space put
-    before a text covers nothing.
+    before a text covers nothing.  With ``decode``, ``decoded`` has what the pieces write.
     """
     rows = docs.select(*columns, "text")
 
@@ -210,10 +216,10 @@ def encoded(docs: DataFrame, columns: list[str], model: str = MODEL, folder: str
                 rest = part.drop_columns(["text"])
                 for name, values in (("ids", ids), ("begins", begins), ("ends", ends)):
                     rest = rest.append_column(name, T.list_column(values, counts, pa.int32()))
-                yield rest
+                yield rest.append_column("decoded", model_pieces.decode(rest.column("ids"))) if decode else rest
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "text")
-    return rows.mapInArrow(run, schema + ", ids array<int>, begins array<int>, ends array<int>")
+    return rows.mapInArrow(run, schema + ", ids array<int>, begins array<int>, ends array<int>" + ", decoded string" * decode)
 
 
 def decoded(rows: DataFrame, model: str = MODEL, folder: str | None = None) -> DataFrame:
@@ -233,7 +239,7 @@ def decoded(rows: DataFrame, model: str = MODEL, folder: str | None = None) -> D
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of the pieces of every document, with an end id, and of what they decode to."""
-    found = decoded(encoded(read(spark, tables_dir, "documents"), ["doc_id"]))
-    ids = F.concat("ids", F.array(F.lit(pieces().end)))
-    return found.select("doc_id", F.size(ids).cast("long").alias("n_tokens"), F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
+    found = encoded(read(spark, tables_dir, "documents"), ["doc_id"], decode=True)
+    ids = F.concat_ws(" ", F.col("ids").cast("array<string>"), F.lit(str(pieces().end)))
+    return found.select("doc_id", (F.size("ids") + 1).cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

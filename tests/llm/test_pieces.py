@@ -31,6 +31,8 @@ def test_pieces_equal_the_library(spark):
         assert not r.ids or (r.begins[0], r.ends[-1]) == (0, len(text.encode()))
         seen += 1
     assert seen == len(texts)
+    both = pieces.encoded(rows, ["doc_id"], decode=True)
+    assert both.exceptAll(found).isEmpty() and found.exceptAll(both).isEmpty()
     assert pieces.encoded(rows.limit(0), ["doc_id"]).collect() == []
 
 
