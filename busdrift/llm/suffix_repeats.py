@@ -191,8 +191,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     of the bytes left.  Texts are UTF-8 bytes, null ones empty; matches never cross texts;
     repeated rows are repeats of each other.
     """
+    # every copy of a text gives its runs; each counts once
     runs = stored(repeated_suffixes(docs, length), "repeats").groupBy("text_key").agg(
-        F.collect_list(F.struct("start", "n")).alias("r")).select(F.col("text_key").alias("run_key"), F.col("r.start").alias("starts"), F.col("r.n").alias("lengths"))
+        F.collect_set(F.struct("start", "n")).alias("r")).select(F.col("text_key").alias("run_key"), F.col("r.start").alias("starts"), F.col("r.n").alias("lengths"))
     joined = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).join(runs, F.col("text_key") == F.col("run_key"), "left")
     return joined.select("doc_id", "text", "starts", "lengths").mapInArrow(
         _remove(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
