@@ -49,7 +49,7 @@ _powers = [np.ones(1, U64), np.ones(1, U64)]
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """BASE and its inverse modulo 2**64, to the powers 0 to n at least."""
     if len(_powers[0]) <= n:
-        size = max(n + 1, SLICE_BYTES * 5 // 4)
+        size = n * 5 // 4 + 1
         for k, base in enumerate((BASE, pow(BASE, -1, 2**64))):
             steps = np.full(size, base, U64)
             steps[0] = 1
@@ -92,8 +92,8 @@ class Texts:
         return np.repeat(np.arange(len(self)), np.diff(np.searchsorted(positions, self.bounds)))
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Parts of a batch with about SLICE_BYTES of text each, and their texts; null texts
+def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Parts of a batch with about ``size`` bytes of text each, and their texts; null texts
     come as empty ones.  Memory then follows the longest text, not the batch."""
     texts = pc.fill_null(batch.column(column), "")
     if not len(texts):
@@ -102,7 +102,7 @@ def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.Rec
     start = 0
     while start < len(texts):
         done = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, done + SLICE_BYTES, side="right")))
+        stop = max(start + 1, int(np.searchsorted(ends, done + size, side="right")))
         yield batch.slice(start, stop - start), texts.slice(start, stop - start)
         start = stop
 
