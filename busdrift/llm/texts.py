@@ -32,9 +32,10 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U64(31))
 
 
-def keyed(x: np.ndarray, key: int) -> np.ndarray:
+def keyed(x: np.ndarray, key: int | np.ndarray) -> np.ndarray:
     """An independent hash of ``x`` for each ``key``."""
-    return mix(np.asarray(x, U64) + U64((key + 1) * 0xD1B54A32D192ED03 % 2**64))
+    keys = np.atleast_1d(key).astype(U64) + U64(1)
+    return mix(np.asarray(x, U64) + keys * U64(0xD1B54A32D192ED03))
 
 
 def unit(x: np.ndarray) -> np.ndarray:
