@@ -208,7 +208,8 @@ def repeated_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 def without_repeated_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The documents with ``text`` less the aligned blocks of at least ``min_words`` words
-    that an earlier document has, and with ``removed_lines``, their number of lines.
+    that an earlier document has, and with ``removed_lines``, their number of lines, in
+    place of any column of that name.
 
     Lines are compared exactly.  Null texts stay null, blank lines only go inside a
     block, and rows that repeat both doc_id and text are treated alike.

@@ -130,20 +130,22 @@ def _featured(batches):
             yield pa.RecordBatch.from_arrays([part.column("positive"), T.list_column(x.ravel(), np.full(len(x), x.shape[1]), pa.float32())], ["positive", "x"])
 
 
-def train(docs: DataFrame, trusted: DataFrame, sample: int = SAMPLE) -> dict | None:
+def train(docs: DataFrame, trusted: DataFrame, sample: int = SAMPLE, unlabelled: DataFrame | None = None) -> dict | None:
     """Fit the classifier on documents whose doc_id is in ``trusted`` (good ones) and
     ``labelled`` ones left out of the unlabelled text.
 
     ``trusted`` has doc_id and the boolean ``good``: true marks trusted positives, false
     documents that must not be learned from at all.  Of each kind at most ``sample``
-    documents count, those with the smallest hashes.  Without any of one kind there is no
-    model.
+    documents count, those with the smallest hashes.  ``unlabelled`` names the unlabelled
+    documents by doc_id; by default they are those that ``trusted`` lacks.  Without any of
+    one kind there is no model.
     """
     marks = trusted.groupBy("doc_id").agg(F.min("good").alias("good"))
     ids = docs.select("doc_id").where("doc_id IS NOT NULL").distinct().join(marks, "doc_id", "left")
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    chosen = [ids.where(rows).orderBy(*order).limit(sample).select("doc_id", F.lit(positive).alias("positive"))
-              for rows, positive in (("good", True), ("good IS NULL", False))]
+    mixed = ids.where("good IS NULL") if unlabelled is None else unlabelled.select("doc_id").where("doc_id IS NOT NULL").distinct()
+    chosen = [rows.orderBy(*order).limit(sample).select("doc_id", F.lit(positive).alias("positive"))
+              for rows, positive in ((ids.where("good"), True), (mixed, False))]
     small = F.broadcast(chosen[0].unionByName(chosen[1]))  # two bounded samples of ids
     rows = docs.join(small, "doc_id").select("positive", "text").mapInArrow(_featured, "positive boolean, x array<float>").toArrow()
     x = rows["x"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1) if rows.num_rows else np.zeros((0, 1))
@@ -187,9 +189,13 @@ def held_out(doc_id: str = "doc_id"):
 
 def train_on_labels(docs: DataFrame, labels: DataFrame) -> dict | None:
     """Learn from the labels outside the held-out fifth: good documents are the trusted
-    positives; those labelled otherwise and held-out ones are not learned from."""
+    positives; those labelled otherwise and held-out ones are not learned from.
+
+    Where labels leave no text unlabelled, all texts outside the held-out fifth take its
+    place, whatever their labels say.
+    """
     known = labels.select("doc_id", ((F.col("quality") == 1) & ~held_out()).alias("good")).where("doc_id IS NOT NULL AND good IS NOT NULL")
-    return train(docs, known)
+    return train(docs, known) or train(docs, known, unlabelled=docs.where(~held_out()))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

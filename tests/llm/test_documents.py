@@ -15,7 +15,7 @@ from busdrift.llm import (bag_minhash, context_mixing, decontamination, line_ali
                           suffix_repeats, tokens)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
-CLASHING = ["row", "node", "text_key", "bucket", "batch", "n_tokens", "learn", "removed_lines_", "anchor", "line"]
+CLASHING = ["row", "node", "text_key", "bucket", "batch", "n_tokens", "learn", "removed_lines", "anchor", "line"]
 
 
 def prose(seed: int, words: int) -> str:
@@ -183,6 +183,15 @@ def test_quality_learns_from_positives_alone(spark):
     assert np.mean([found[i] < 0.3 for i in range(300, 400)]) > 0.95
 
 
+def test_quality_learns_when_every_text_is_labelled(spark):
+    texts = [prose(k, 80) if k % 2 else " ".join(f"{w.upper()}!!" for w in prose(k, 80).split()) for k in range(400)]
+    table = docs(spark, texts)
+    labels = table.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    rows = quality.scored(table, quality.train_on_labels(table, labels)).where(quality.held_out()).collect()
+    assert len(rows) > 50
+    assert np.mean([(r.score >= 0.3) == (r.doc_id % 2 == 1) for r in rows]) > 0.95
+
+
 def test_unigram_scores_are_exact_and_the_model_learns(spark):
     pick = random.Random(1)
     words = [w.title() for w in prose(1, 400).split()]
