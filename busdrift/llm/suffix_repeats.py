@@ -127,10 +127,12 @@ def repeated_suffixes(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHO
     """Runs ``text_key, start, n`` of bytes at which a string of ``length`` bytes starts
     that also starts elsewhere in the corpus, in the same text or another."""
     named = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    runs = named.select("text_key", "text").where(F.octet_length("text") >= length).mapInArrow(
-        _runs(length, anchor), "text_key long, start int, n int, anchor long, whole long")
-    met = runs.groupBy("anchor").agg(F.count("*").alias("runs"), (F.min("whole") == F.max("whole")).alias("equal")).where("runs > 1")
-    met = stored(runs.join(met.select("anchor", "equal"), "anchor"), "suffix_runs")
+    runs = stored(named.select("text_key", "text").where(F.octet_length("text") >= length).mapInArrow(
+        _runs(length, anchor), "text_key long, start int, n int, anchor long, whole long"), "all_runs")
+    # Stored before the join, so that Spark can split the runs of a frequent anchor over several tasks.
+    repeated = stored(runs.groupBy("anchor").agg(F.count("*").alias("runs"), (F.min("whole") == F.max("whole")).alias("equal"))
+                      .where("runs > 1").select("anchor", "equal"), "repeated_anchors")
+    met = stored(runs.join(repeated, "anchor"), "suffix_runs")
 
     mixed = met.where("NOT equal").groupBy("anchor", "whole").agg(
         F.count("*").alias("copies"), F.min(F.struct("text_key", "start", "n")).alias("at"))
