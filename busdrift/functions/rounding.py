@@ -26,8 +26,8 @@ def ratio_hundredths(num: Column, den: Column) -> Column:
 
 
 def seconds_to_hundredths(seconds: Column) -> Column:
-    """Whole seconds -> minutes in hundredths (100 * s / 60, never a tie)."""
-    return ratio_hundredths(seconds.cast("long") * 100, F.lit(60))
+    """Whole seconds -> minutes in hundredths (5 * s / 3, never a tie)."""
+    return F.rint(seconds.cast("long") * 5 / 3).cast("long")
 
 
 def mean_hundredths(total: Column, count: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from busdrift.config import LOCAL_OFFSET_MINUTES
+from busdrift.functions.rounding import seconds_between
 
 # ISO date-time with an optional fraction and an optional Z or +-HH:MM zone.
 ISO_DATETIME = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})"
@@ -94,23 +95,26 @@ def eta_local_offset_seconds(eta: Column) -> Column:
     Zoned values (Z or +-HH:MM) are converted to the local offset; zone-less values
     are already local.
     """
-    tail = F.substring(eta, -6, 6)
-    sign = F.when(F.substring(tail, 1, 1) == "-", -1).otherwise(1)
-    hh = F.substring(tail, 2, 2).try_cast("int")
-    mm = F.substring(tail, 5, 2).try_cast("int")
-    local = LOCAL_OFFSET_MINUTES * 60
-    zoned = (F.when(tail == f"+{LOCAL_OFFSET_MINUTES // 60:02d}:{LOCAL_OFFSET_MINUTES % 60:02d}", 0)
-             .when((hh <= 23) & (mm <= 59), (F.lit(LOCAL_OFFSET_MINUTES) - sign * (hh * 60 + mm)) * 60))
+    local = LOCAL_OFFSET_MINUTES
+    zone = F.translate(F.substring(eta, -6, 6), ":", "").try_cast("int")  # +-HHMM
+    minutes = zone - F.call_function("div", zone, F.lit(100)) * 40
     return F.when(eta.rlike(ISO_DATETIME),
-                  F.when(eta.endswith("Z"), F.lit(local))
-                  .when(F.substring(tail, 1, 1).isin("+", "-"), zoned)
-                  .otherwise(F.lit(0)))
+                  F.when(eta.endswith(f"+{local // 60:02d}:{local % 60:02d}"), 0)
+                  .when(eta.endswith("Z"), local * 60)
+                  .when(F.substring(eta, -6, 1).isin("+", "-"),
+                        F.when((F.abs(zone) < 2400) & (F.abs(zone % 100) < 60), (F.lit(local) - minutes) * 60))
+                  .otherwise(0))
+
 
+def eta_seconds_after(eta: Column, poll: Column) -> Column:
+    """Whole seconds from the poll time (TIMESTAMP_NTZ or 'YYYY-MM-DD HH:MM:SS') to the
+    ETA in local time; NULL if the ETA is unreadable.
 
-def eta_seconds_after(eta: Column, poll_text: Column) -> Column:
-    """Whole seconds from the poll time ('YYYY-MM-DD HH:MM:SS') to the ETA in local
-    time; NULL if the ETA is unreadable."""
-    return wall_seconds(eta) + eta_local_offset_seconds(eta) - wall_seconds(poll_text)
+    Every part of the texts is named once: this runs for each slot of each service, and
+    the JVM does not compile the code of expressions that are too long.
+    """
+    wall = F.substring(eta, 1, 19).try_cast("timestamp_ntz")
+    return seconds_between(wall, poll.try_cast("timestamp_ntz")) + eta_local_offset_seconds(eta)
 
 
 def eta_wall_time(eta: Column) -> Column:

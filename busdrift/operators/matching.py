@@ -41,16 +41,14 @@ def match_snapshots(snaps: DataFrame, rollover_minutes: float = ROLLOVER_MINUTES
         "rollover_shift_1",
         F.when(F.col("prev_bus1_eta_h") <= rollover, 1).otherwise(0).cast("long"))
     shifted = F.col("rollover_shift_1") == 1
-    cols = []
-    for n in (1, 2):
-        matched = F.when(shifted, F.col(f"prev_bus{n + 1}_eta_h")).otherwise(
-            F.col(f"prev_bus{n}_eta_h"))
-        expected = matched - F.col("elapsed_h")
-        drift = F.col(f"bus{n}_eta_h") - expected
-        capped = F.when(drift > cap, cap).when(drift < -cap, -cap).otherwise(drift)
-        cols += [matched.alias(f"matched{n}_h"), expected.alias(f"expected{n}_h"),
-                 drift.alias(f"drift{n}_h"), capped.alias(f"capped{n}_h")]
-    df = df.select("*", *cols)
+    # One projection for each step: nested in one another they are too long for the JVM to compile.
+    df = df.select("*", *[F.when(shifted, F.col(f"prev_bus{n + 1}_eta_h")).otherwise(F.col(f"prev_bus{n}_eta_h"))
+                          .alias(f"matched{n}_h") for n in (1, 2)])
+    df = df.select("*", *[(F.col(f"matched{n}_h") - F.col("elapsed_h")).alias(f"expected{n}_h") for n in (1, 2)])
+    df = df.select("*", *[(F.col(f"bus{n}_eta_h") - F.col(f"expected{n}_h")).alias(f"drift{n}_h") for n in (1, 2)])
+    drifts = [(n, F.col(f"drift{n}_h")) for n in (1, 2)]
+    df = df.select("*", *[F.when(drift > cap, cap).when(drift < -cap, -cap).otherwise(drift).alias(f"capped{n}_h")
+                          for n, drift in drifts])
     flags = []
     for n in (1, 2):
         capped = F.col(f"capped{n}_h")

@@ -72,14 +72,17 @@ def _pivoted(rows: DataFrame, copies: list[Column]) -> DataFrame:
         F.when(F.col(f"slot{r}").isNotNull(), F.struct(F.col(f"slot{r}.k1").alias("source_file")))
         for r in (1, 2, 3)])))
     per_file = kept.select(*POLL_KEY, "slot1", "slot2", "slot3", F.inline(files))
-    etas, loads = [], []
+    # Texts first, times after: one projection of both is too long for the JVM to compile.
+    texts, loads = [], []
     for r in (1, 2, 3):
         here = F.col(f"slot{r}").isNotNull() & F.col(f"slot{r}.k1").eqNullSafe(F.col("source_file"))
-        eta = seconds_to_hundredths(eta_seconds_after(F.col(f"slot{r}.k3"), F.col("fetch_timestamp")))
-        etas.append(F.when(here, eta).alias(f"bus{r}_eta_h"))
+        texts.append(F.when(here, F.col(f"slot{r}.k3")).alias(f"eta{r}"))
         loads.append(F.when(here, load_code(F.col(f"slot{r}.k5"))).alias(f"bus{r}_load_code"))
-    return per_file.select(*SNAPSHOT_KEY, *etas, *loads,
-                           F.col("fetch_timestamp").cast("timestamp_ntz").alias("fetch_timestamp_ts"))
+    poll = F.col("fetch_timestamp").cast("timestamp_ntz").alias("fetch_timestamp_ts")
+    return per_file.select(*SNAPSHOT_KEY, *texts, *loads, poll).select(
+        *SNAPSHOT_KEY, *[seconds_to_hundredths(eta_seconds_after(F.col(f"eta{r}"), F.col("fetch_timestamp_ts"))).alias(f"bus{r}_eta_h")
+                         for r in (1, 2, 3)],
+        *[f"bus{r}_load_code" for r in (1, 2, 3)], "fetch_timestamp_ts")
 
 
 def snapshots(obs: DataFrame) -> DataFrame:

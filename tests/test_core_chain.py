@@ -1,6 +1,7 @@
 """The core chain against hand-worked results and against SQL over the tables."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from busdrift.operators.matching import match_snapshots, matched_view
 from busdrift.operators.observations import observations
 from busdrift.operators.snapshots import snapshot_view, snapshots
 from busdrift.plans import core
+from busdrift.sources import schemas
+from busdrift.sources.polls import read_polls
 from tests import golden
 from tests.conftest import assert_same_as_sql, data_dir
 
@@ -134,3 +137,17 @@ def test_load_categories(spark):
 def test_core_jobs_match_sql(spark, scale, job, sql):
     d = data_dir(scale)
     assert_same_as_sql(getattr(core, job)(spark, d), sql, d)
+
+
+def test_jvm_compiles_the_code_of_the_chain(spark, tmp_path, capsys):
+    """The JVM only interprets methods of more than 8000 bytes, which takes several times as long."""
+    row = ("47011/2029-10-01_05-10-00.json", "2029-10-01T05:10:00", "47011", None, None)
+    spark.createDataFrame([row], schemas.POLLS).write.parquet(f"{tmp_path}/polls")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        core.kpis_from_polls(read_polls(spark, f"{tmp_path}/polls")).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
