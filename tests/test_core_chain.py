@@ -1,6 +1,7 @@
 """The core chain against hand-worked results and against SQL over the tables."""
 
 import datetime as dt
+import json
 import re
 
 import pytest
@@ -151,3 +152,14 @@ def test_jvm_compiles_the_code_of_the_chain(spark, tmp_path, capsys):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) <= 8000
+
+
+def test_raw_folder_is_read_once(spark, tmp_path):
+    slot = {"EstimatedArrival": "2029-10-01T05:13:00+08:00", "Load": "SEA"}
+    poll = {"ingestion_timestamp": "2029-10-01T05:10:00", "bus_stop_code": "47011",
+            "data": {"Services": [{"ServiceNo": "7", "Operator": "A", "NextBus": slot}]}}
+    file = tmp_path / "2029-10-01_05-10-00.json"
+    file.write_text(json.dumps(poll, indent=2))
+    kpis = core.raw_folder_kpis(spark, str(tmp_path))
+    file.unlink()
+    assert [(r.num_snapshots, r.avg_bus1_eta_minutes) for r in kpis.collect()] == [(1, 3.0)]
