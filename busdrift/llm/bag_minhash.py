@@ -10,7 +10,8 @@ every component, which keeps the work near one point per shingle.
 Bands of components then meet in buckets.  Members are paired with a few leaders of
 their bucket, and with no more once they are in one class.  A large bucket mostly holds texts made from one template, where near copies
 differ from the rest by their rare shingles: its members are also paired with all that
-share one of these.  Each pair is verified on the exact multisets.
+share one of these.  Each pair is verified on the exact multisets.  Where a crowd shares
+such a shingle, its multisets are compared block by block and only links leave a task.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ from busdrift.llm.storage import read, stored
 
 BANDS, ROWS = 24, 5  # a pair at 0.8 is missed by all bands once in ten thousand times
 LEADERS = 3  # a bucket of so many members is compared in full
-CROWD = 50  # texts that share a rare shingle and are compared with all others that have it
+CROWD = 50  # more texts that share a rare shingle are compared in blocks, not as single pairs
+BLOCK_VALUES, LEAST_VALUES = 1 << 16, 128  # shingles in a block, and how many each text counts for at least
+COLUMNS = 1 << 12  # shingles compared at once within two blocks
 SLICE_BYTES = 1 << 19  # of text sketched at once
 SLICE_VALUES = 1 << 18  # of shingles compared or listed at once
 DRAWN = 1 << 14  # points drawn at once when few processes are left
@@ -146,26 +149,94 @@ def _similar(threshold: float):
     return run
 
 
+def _told_apart(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The elements of some multisets and the multiset of each, repeats told apart by their number."""
+    owner = np.repeat(np.arange(len(column)), pc.list_value_length(column).to_numpy(zero_copy_only=False))
+    values, at = column.flatten().to_numpy(zero_copy_only=False).view(U64), np.arange(len(owner))
+    repeat = at - np.maximum.accumulate(np.where(_changes(owner, values), at, 0))
+    return owner, np.where(repeat > 0, T.mix(values + repeat.astype(U64) * U64(T.BASE)), values)
+
+
 def _elements(batches):
-    """The shingles of every multiset, one row each, repeats told apart by their number."""
+    """The shingles of every multiset, one row each."""
     for part in (part for batch in batches for part in _slices(batch, "shingles")):
-        column = part.column("shingles")
-        owner = np.repeat(np.arange(len(column)), pc.list_value_length(column).to_numpy(zero_copy_only=False))
-        values, at = column.flatten().to_numpy(zero_copy_only=False).view(U64), np.arange(len(owner))
-        repeat = at - np.maximum.accumulate(np.where(_changes(owner, values), at, 0))
-        element = np.where(repeat > 0, T.mix(values + repeat.astype(U64) * U64(T.BASE)), values)
+        owner, element = _told_apart(part.column("shingles"))
         yield pa.RecordBatch.from_arrays([
             part.column("node").take(pa.array(owner)), part.column("size").take(pa.array(owner)), pa.array(element.view(np.int64))],
             ["node", "size", "element"])
 
 
-def _rare_partners(sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``node, size, root, l`` of multisets that share one of their rarest shingles.
+def _common(owner: np.ndarray, element: np.ndarray, left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
+    """How many elements each of the ``left`` sets has in common with each of the ``right`` ones."""
+    sides = []
+    for side in (left, right):
+        place = np.full(n, -1)
+        place[side] = np.arange(len(side))
+        here = place[owner] >= 0
+        sides.append((place[owner[here]], element[here]))
+    shared = np.intersect1d(sides[0][1], sides[1][1])
+    common = np.zeros((len(left), len(right)), np.float32)
+    for k in range(0, len(shared), COLUMNS):
+        part, held = shared[k: k + COLUMNS], []
+        for side, (row, values) in zip((left, right), sides):
+            at = np.minimum(np.searchsorted(part, values), len(part) - 1)
+            found = part[at] == values
+            held.append(np.zeros((len(side), len(part)), np.float32))
+            held[-1][row[found], at[found]] = 1
+        common += held[0] @ held[1].T
+    return common
+
+
+def _linked_blocks(threshold: float):
+    """Compare two blocks of multisets, each of one with each of the other, and link all
+    that similar pairs connect, with no more links than multisets."""
+    def run(blocks: pa.Table) -> pa.Table:
+        blocks = blocks.combine_chunks()
+        node, size, root, block = (blocks[c].to_numpy() for c in ("node", "size", "root", "block"))
+        left, right = (np.flatnonzero(block == blocks[c][0].as_py()) for c in ("one", "two"))
+        column = pa.concat_arrays(blocks["shingles"].chunks)
+        common = _common(*_told_apart(column), left, right, len(node))
+        near = common / (size[left][:, None] + size[right] - common) >= threshold
+        label, before = np.arange(len(node)), None
+        while before is None or (label != before).any():
+            before = label.copy()
+            label[left] = np.minimum(label[left], np.where(near, label[right], len(node)).min(1))
+            label[right] = np.minimum(label[right], np.where(near, label[left][:, None], len(node)).min(0))
+        new = root != root[label]
+        return pa.table({"a": node[new], "b": node[label][new]})
+    return run
+
+
+def _crowd_links(first: DataFrame, crowds: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a, b`` between all similar multisets that share the shingle of a crowd.
+
+    A crowd is cut into blocks in order of its parts, and two blocks are compared in one
+    task unless both lie in the same part.  Work grows with the square of a crowd, as each
+    pair has to be looked at; memory does not, and tasks share it.
+    """
+    ordered = Window.partitionBy("element").orderBy("root", "node")
+    members = first.join(crowds, "element").select("element", "node", "size", "root", F.floor(
+        F.sum(F.greatest("size", F.lit(LEAST_VALUES))).over(ordered) / BLOCK_VALUES).cast("int").alias("block"))
+    members = stored(members, "crowd_members")
+    blocks = members.groupBy("element", "block").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    one = blocks.select("element", F.col("block").alias("one"), "low")
+    two = blocks.select("element", F.col("block").alias("two"), "high")
+    pairs = one.join(two, "element").where("one <= two AND low < high").select(
+        "element", "one", "two", F.explode(F.array_distinct(F.array("one", "two"))).alias("block"))
+    # Two blocks are little data but much work: a number of partitions that is given is not reduced.
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (members.join(pairs, ["element", "block"]).join(sets.select("node", "shingles"), "node")
+            .select("element", "one", "two", "block", "node", "size", "root", "shingles")
+            .repartition(tasks, "element", "one", "two").groupBy("element", "one", "two").applyInArrow(_linked_blocks(threshold), "a long, b long"))
+
+
+def _rare_partners(sets: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``node, size, root, l`` of multisets that share one of their rarest shingles,
+    and verified links ``a, b`` for the shingles that a crowd shares.
 
     Similar multisets lack so few of each other's shingles that, in any common order, the
     first ones of both must meet: a ninth of the smaller and a fifth of the larger one at
-    0.8.  In order of frequency these are rare, unless the text is a near copy of many; a
-    shingle that is among the first of a crowd leads to one of them, another for each shingle.
+    0.8.  In order of frequency these are rare, unless the text is a near copy of many.
     """
     elements = sets.select("node", "size", "shingles").mapInArrow(_elements, "node long, size int, element long")
     # Shingles of one text alone come first in that order and lead nowhere: they are only counted.
@@ -176,10 +247,13 @@ def _rare_partners(sets: DataFrame, threshold: float) -> DataFrame:
     least = lambda share: F.col("size") - F.ceil(F.col("size") * share - 1e-6) + 1
     first = stored(ranked.where(F.col("place") <= least(threshold)).join(sets.select("node", "root"), "node").select(
         "element", "node", "size", "root", (F.col("place") <= least(2 * threshold / (1 + threshold))).alias("short")), "rare_shingles")
-    member = F.struct("node", "size", "root")
-    crowds = first.groupBy("element").agg(F.count("*").alias("n"), F.min_by(member, F.xxhash64("node", "element")).alias("l")).where(F.col("n") > CROWD)
-    few = first.where("short").join(crowds, "element", "left_anti").select("element", member.alias("l"))
-    return first.join(few.unionByName(crowds.select("element", "l")), "element").select("node", "size", "root", "l")
+    crowds = stored(first.groupBy("element").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"), (F.min("root") != F.max("root")).alias("open"))
+        .where(F.col("n") > CROWD), "crowds")
+    few = first.where("short").join(crowds, "element", "left_anti").select("element", F.struct("node", "size", "root").alias("l"))
+    # Shingles with the same texts are one crowd.
+    distinct = crowds.where("open").groupBy("n", "members").agg(F.min("element").alias("element")).select("element")
+    return first.join(few, "element").select("node", "size", "root", "l"), _crowd_links(first, distinct, sets, threshold)
 
 
 def sketch(docs: DataFrame, words: int = 5, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -248,8 +322,10 @@ def similar_pairs(sketches: DataFrame, threshold: float = 0.8) -> DataFrame:
     alike = stored(sketches.join(crowded, "node").groupBy("node").agg(
         F.any_value("size").alias("size"), F.any_value("root").alias("root"), F.any_value("shingles").alias("shingles")), "crowded")
     led = open_.select("node", "size", "root", F.explode("leaders").alias("l"))
-    between = led.unionByName(_rare_partners(alike, threshold)).where("root != l.root")
-    return parts.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(_verified(between, sketches, threshold).select("a", "b"))
+    partners, crowd_links = _rare_partners(alike, threshold)
+    between = led.unionByName(partners).where("root != l.root")
+    return (parts.select(F.col("node").alias("a"), F.col("root").alias("b"))
+            .unionByName(_verified(between, sketches, threshold).select("a", "b")).unionByName(crowd_links))
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> DataFrame:

@@ -97,6 +97,27 @@ def test_near_copies_are_found_among_thousands_of_texts_from_one_template(spark)
     assert found == {i: i if i < 2000 else (i - 2000) * 5 for i in range(len(own))}
 
 
+def test_crowds_around_every_rare_shingle_are_compared_in_full(spark, monkeypatch):
+    monkeypatch.setattr(bag_minhash, "BLOCK_VALUES", 4000)  # several blocks
+    pick = random.Random(9)
+    bags = [set(pick.sample(range(200), 60)) for _ in range(300)]  # made up: about 90 bags or more hold each shingle
+    for k in range(0, 300, 3):  # near copies, and every second one of these again
+        for old in [k, *[len(bags)] * (k % 2)]:
+            bags.append({*pick.sample(sorted(bags[old]), 55), *pick.sample(sorted({*range(200)} - bags[old]), 5)})
+    sets = spark.createDataFrame([(k, 60, k, sorted(b)) for k, b in enumerate(bags)], "node long, size int, root long, shingles array<long>")
+    partners, links = bag_minhash._rare_partners(sets, 0.8)
+    similar = lambda a, b: len(bags[a] & bags[b]) >= 0.8 * len(bags[a] | bags[b])
+    pairs = {(r.node, r.l.node) for r in partners.collect()}
+    links = links.unionByName(spark.createDataFrame([p for p in pairs if similar(*p)], "a long, b long"))
+    root = list(range(len(bags)))
+    for a, b in itertools.combinations(range(len(bags)), 2):
+        if similar(a, b):
+            low, high = sorted((root[a], root[b]))
+            root = [low if r == high else r for r in root]
+    found = {r.node: r.root for r in bag_minhash.components(links).collect()}
+    assert len(found) > 190 and [found.get(k, k) for k in range(len(bags))] == root
+
+
 def test_signatures_estimate_weighted_jaccard():
     ids, one, two = np.arange(60), np.repeat([1, 2, 7], 20), np.repeat([2, 2, 4], 20)
     sketch = lambda w: bag_minhash.bag_signatures(ids, w, np.zeros(60, int), 1, 4000)[0]
