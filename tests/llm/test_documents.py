@@ -228,6 +228,14 @@ def test_unigram_scores_are_exact_and_the_model_learns(spark):
             assert r.bits_per_byte < 4  # a byte of these texts alone takes more
 
 
+def test_the_mixer_of_spellings_learns_from_every_word(spark):
+    words = spark.range(50_000).select(F.concat(F.lit("w"), F.col("id").cast("string")).alias("word"))
+    counts = np.zeros((context_mixing.OFFSETS[-1], 2))
+    mixer = context_mixing.learned_mixer(words, counts, 1)
+    decisions = words.agg(F.sum(8 * (F.length("word") + 1))).first()[0]
+    assert round(mixer.hits.sum() - context_mixing.Mixer().hits.sum()) == decisions
+
+
 def test_texts_that_keep_to_their_own_words_score_above_word_frequencies(spark):
     pick, words = random.Random(8), prose(6, 4000).split()
     texts = [" ".join(pick.choices(pick.sample(words, 60), k=400)) for _ in range(140)]
