@@ -47,13 +47,13 @@ def add_batch(rows: DataFrame, table: str, batch_id: int, order: list[str]) -> l
     """Store the rows of a batch and return the dates they have, merging where it is due.
 
     Files are sorted by ``order``, so that reads of a few keys skip most row groups.
-    ``rows`` is used twice and should be persisted.
+    ``rows`` is computed once: whoever needs it again reads it back with ``read_batch``.
     """
     order = [c for c in order if c != "date"]
     numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
     write_by_date(numbered.sortWithinPartitions("date", *order), table, partition_cols=("date", "batch_id"))
-    dates = [r[0] for r in rows.select("date").distinct().collect()]
     spark, kept = rows.sparkSession, T.StructType([f for f in rows.schema if f.name != "date"])
+    dates = sorted(p.rsplit("/date=", 1)[1].split("/")[0] for p in _found(spark, f"{table}/date=*/batch_id={batch_id}"))
     for date in dates:
         loose = folders(spark, table, date)[1]
         if len(loose) >= MERGE_AFTER:
@@ -62,6 +62,12 @@ def add_batch(rows: DataFrame, table: str, batch_id: int, order: list[str]) -> l
     return dates
 
 
+def read_batch(spark: SparkSession, table: str, schema: T.StructType, dates: list[str], batch_id: int) -> DataFrame:
+    """The rows that a batch stored under ``dates``."""
+    paths = [f"{table}/date={d}/batch_id={batch_id}" for d in dates]
+    return spark.read.schema(schema).option("basePath", table).parquet(*paths).select(*schema.fieldNames())
+
+
 def dates_of(spark: SparkSession, table: str) -> list[str]:
     """The dates that a table has, in order."""
     return sorted(p.rsplit("/date=", 1)[1] for p in _found(spark, f"{table}/date=*"))

@@ -17,7 +17,7 @@ from busdrift.sources import schemas
 from busdrift.sources.schemas import SERIES_KEY
 from busdrift.sources.polls import snapshot_scan
 from busdrift.sources.sinks import read_table, write_by_date, write_kpis
-from busdrift.streaming.batches import add_batch, read_dates
+from busdrift.streaming.batches import add_batch, read_batch, read_dates
 
 BOARD_KEY = ["bus_stop_code", "service_no", "operator"]
 BOARD = [schemas.SNAPSHOTS[n] for n in
@@ -104,11 +104,7 @@ def incremental_kpis_batch(spark: SparkSession, store: str, kpis: str,
     checkpoint_root(spark)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        obs = observations(batch, as_of).persist()
-        try:
-            dates = add_batch(obs, store, batch_id, SERIES_KEY)
-        finally:
-            obs.unpersist()
+        dates = add_batch(observations(batch, as_of), store, batch_id, SERIES_KEY)
         if dates:
             stored = read_dates(spark, store, schemas.OBSERVATIONS, dates)
             write_kpis(daily_kpis(match_snapshots(snapshots(stored))), kpis)
@@ -157,12 +153,9 @@ def arrival_board_batch(spark: SparkSession, store: str, board: str, as_of: str
         spark.createDataFrame([], BOARD_SCHEMA).write.partitionBy("bucket").parquet(board)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        obs = observations(batch, as_of).persist()
-        try:
-            if add_batch(obs, store, batch_id, SERIES_KEY):
-                update(obs)
-        finally:
-            obs.unpersist()
+        dates = add_batch(observations(batch, as_of), store, batch_id, SERIES_KEY)
+        if dates:
+            update(read_batch(spark, store, schemas.OBSERVATIONS, dates, batch_id))
 
     def update(seen: DataFrame) -> None:
         current = read_table(spark, board, BOARD_SCHEMA)
@@ -237,11 +230,8 @@ def poll_counts_batch(partials: str, window_minutes: int = 10, as_of: str | None
             "poll", F.col("fetch_timestamp").cast("timestamp_ntz"))
         part = (scan.groupBy("date", "bus_stop_code", window_start(F.col("poll"), window_minutes)
                              .alias("window_start"), "fetch_timestamp")
-                .agg(F.count(F.lit(1)).alias("rows")).persist())
-        try:
-            add_batch(part, partials, batch_id, ["bus_stop_code", "fetch_timestamp"])
-        finally:
-            part.unpersist()
+                .agg(F.count(F.lit(1)).alias("rows")))
+        add_batch(part, partials, batch_id, ["bus_stop_code", "fetch_timestamp"])
 
     return each
 
