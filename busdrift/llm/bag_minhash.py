@@ -7,11 +7,13 @@ texts agree in a component with a probability equal to their weighted Jaccard
 similarity.  Points are drawn in order of time and a process ends once it is later than
 every component, which keeps the work near one point per shingle.
 
-Bands of components then meet in buckets.  Members are paired with a few leaders of
-their bucket, and with no more once they are in one class.  A large bucket mostly holds texts made from one template, where near copies
-differ from the rest by their rare shingles: its members are also paired with all that
-share one of these.  Each pair is verified on the exact multisets.  Where a crowd shares
-such a shingle, its multisets are compared block by block and only links leave a task.
+Bands of components then meet in buckets.  Members are paired with the smallest one of
+their bucket, and with no more once they are in one class.  Three members are compared in
+full.  A larger bucket mostly holds texts made from one template, where near copies differ
+from the rest by their rare shingles: its members are paired with all that share one of
+these, as similar texts always do.  Each pair is verified on the exact multisets.  Where a
+crowd shares such a shingle, its multisets are compared block by block and only links leave
+a task.
 """
 
 from __future__ import annotations
@@ -29,7 +31,6 @@ from busdrift.llm.components import components
 from busdrift.llm.storage import read, stored
 
 BANDS, ROWS = 24, 5  # a pair at 0.8 is missed by all bands once in ten thousand times
-LEADERS = 3  # a bucket of so many members is compared in full
 CROWD = 50  # more texts that share a rare shingle are compared in blocks, not as single pairs
 BLOCK_VALUES, LEAST_VALUES = 1 << 16, 128  # shingles in a block, and how many each text counts for at least
 COLUMNS = 1 << 12  # shingles compared at once within two blocks
@@ -300,10 +301,10 @@ def similar_pairs(sketches: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     First the members of each bucket are paired with its smallest node, which joins most
     copies of a text, however many there are.  Only buckets that are still in several parts
-    are looked at again: their members are paired with others that a hash elects, different
-    ones in each band, and those of larger buckets also meet by their rare shingles, so that
-    near copies find each other among many texts that are only alike.  Pairs within a part
-    are left out, as they would connect nothing.
+    are looked at again: the other two of three members are paired, and members of larger
+    buckets meet by their rare shingles, which no two similar ones lack, so that near copies
+    find each other among many texts that are only alike.  Pairs within a part are left out,
+    as they would connect nothing.
     """
     distinct = sketches.groupBy("node").agg(F.any_value("size").alias("size"), F.any_value("bands").alias("bands"))
     members = distinct.select("node", "size", F.explode("bands").alias("bucket"))
@@ -314,16 +315,16 @@ def similar_pairs(sketches: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     parts = components(links)
     placed = stored(shared.select("bucket", "node", "size").join(parts, "node", "left").withColumn("root", F.coalesce("root", "node")), "parts")
-    member = F.struct("node", "size", "root")
-    elected = F.array_distinct(F.array(*[F.min_by(member, F.xxhash64("node", "bucket", F.lit(k))) for k in range(1, LEADERS)]))
-    open_ = placed.groupBy("bucket").agg(F.count("*").alias("n"), elected.alias("leaders"), (F.min("root") != F.max("root")).alias("open")).where("open")
-    open_ = stored(placed.join(open_, "bucket"), "open_buckets")
-    crowded = stored(open_.where(F.col("n") > LEADERS).select("node", "root").distinct(), "crowded_nodes")
+    buckets = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("least"), F.max(F.struct("node", "size", "root")).alias("l"),
+                                           (F.min("root") != F.max("root")).alias("open")).where("open AND n > 2")
+    open_ = stored(placed.join(buckets, "bucket"), "open_buckets")
+    # Of three members, only the two larger nodes have not been compared yet.
+    last = open_.where("n = 3 AND node > least").select("node", "size", "root", "l")
+    crowded = stored(open_.where("n > 3").select("node", "root").distinct(), "crowded_nodes")
     alike = stored(sketches.join(crowded, "node").groupBy("node").agg(
         F.any_value("size").alias("size"), F.any_value("root").alias("root"), F.any_value("shingles").alias("shingles")), "crowded")
-    led = open_.select("node", "size", "root", F.explode("leaders").alias("l"))
     partners, crowd_links = _rare_partners(alike, threshold)
-    between = led.unionByName(partners).where("root != l.root")
+    between = last.unionByName(partners).where("root != l.root")
     return (parts.select(F.col("node").alias("a"), F.col("root").alias("b"))
             .unionByName(_verified(between, sketches, threshold).select("a", "b")).unionByName(crowd_links))
 

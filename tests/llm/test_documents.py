@@ -97,6 +97,18 @@ def test_near_copies_are_found_among_thousands_of_texts_from_one_template(spark)
     assert found == {i: i if i < 2000 else (i - 2000) * 5 for i in range(len(own))}
 
 
+def test_all_members_of_small_buckets_are_compared(spark):
+    rows = []  # made up: one bucket for every three multisets, of which only the larger two nodes are similar
+    for k in range(60):
+        for node in range(3):
+            values = [1000 * k + 500 * (node > 0) + v for v in range(40)] + [1000 * k + 900 + node]
+            rows.append((3 * k + node, len(values), [k], [v << 32 for v in values], [0, 0]))
+    sketches = spark.createDataFrame(rows, "node long, size int, bands array<long>, shingles array<long>, bits array<long>")
+    links = bag_minhash.similar_pairs(sketches)
+    found = {r.node: r.root for r in bag_minhash.components(links).collect()}
+    assert found == {3 * k + node: 3 * k + 1 for k in range(60) for node in (1, 2)}
+
+
 def test_crowds_around_every_rare_shingle_are_compared_in_full(spark, monkeypatch):
     monkeypatch.setattr(bag_minhash, "BLOCK_VALUES", 4000)  # several blocks
     pick = random.Random(9)
