@@ -17,12 +17,9 @@ from busdrift.functions.rounding import as_value, mean_hundredths
 from busdrift.sources.schemas import SERIES_KEY
 
 
-def chain_slots(matched: DataFrame) -> DataFrame:
-    """Every slot with a readable ETA, tagged with its chain.
-
-    Columns: series key, ``poll`` (timestamp), ``poll_index``, ``bus_rank``,
-    ``eta_h`` and ``chain`` (the lane and the chain's number within it).
-    """
+def lane_slots(matched: DataFrame) -> DataFrame:
+    """Every slot with a readable ETA: series key, ``poll`` (timestamp), ``poll_index``,
+    ``bus_rank``, ``eta_h`` and ``lane``."""
     order = Window.partitionBy(*SERIES_KEY).orderBy("fetch_timestamp_ts", "source_file")
     rows = matched.select(
         *SERIES_KEY, F.col("fetch_timestamp_ts").alias("poll"),
@@ -32,16 +29,20 @@ def chain_slots(matched: DataFrame) -> DataFrame:
         "bus1_eta_h", "bus2_eta_h", "bus3_eta_h")
     slots = F.array(*[F.struct(F.lit(r).cast("long").alias("bus_rank"),
                                F.col(f"bus{r}_eta_h").alias("eta_h")) for r in (1, 2, 3)])
-    nodes = (rows.select(*SERIES_KEY, "poll", "poll_index", "shifts", F.inline(slots))
-             .where(F.col("eta_h").isNotNull())
-             .withColumn("lane", F.col("bus_rank") + F.col("shifts")))
+    return (rows.select(*SERIES_KEY, "poll", "poll_index", "shifts", F.inline(slots))
+            .where(F.col("eta_h").isNotNull())
+            .withColumn("lane", F.col("bus_rank") + F.col("shifts")).drop("shifts"))
+
+
+def chain_slots(matched: DataFrame) -> DataFrame:
+    """``lane_slots`` with the number of their chain within the lane, ``chain_no``."""
     lane = Window.partitionBy(*SERIES_KEY, "lane").orderBy("poll_index")
     linked = ((F.lag("poll_index").over(lane) == F.col("poll_index") - 1)
               & (F.col("bus_rank") <= 2))
-    starts = nodes.withColumn("_start", F.when(linked, 0).otherwise(1))
+    starts = lane_slots(matched).withColumn("_start", F.when(linked, 0).otherwise(1))
     return starts.withColumn(
         "chain_no", F.sum("_start").over(lane.rowsBetween(Window.unboundedPreceding, 0))
-    ).drop("_start", "shifts")
+    ).drop("_start")
 
 
 def trip_chains(matched: DataFrame) -> DataFrame:
@@ -66,14 +67,21 @@ def prediction_errors(matched: DataFrame) -> DataFrame:
     For chains of at least two slots: horizon = floor(ETA / 5) * 5 minutes and
     error = (poll + ETA) - (last poll + last ETA).  Errors are summed exactly in
     units of 0.2 s (1/300 minute) and rounded once.
+
+    Each lane is read from its end, so that the last slot of a chain comes before the
+    others and the slots, the most rows of this job, are sorted only once.
     """
-    slots = chain_slots(matched)
-    chain = Window.partitionBy(*SERIES_KEY, "lane", "chain_no")
-    last = F.max_by(F.struct("poll", "eta_h"), "poll_index").over(chain)
-    with_last = slots.select("*", last.alias("_last"), F.count(F.lit(1)).over(chain).alias("_n"))
+    back = Window.partitionBy(*SERIES_KEY, "lane").orderBy(F.col("poll_index").desc())
+    goes_on = (F.lag("poll_index").over(back) == F.col("poll_index") + 1) & (F.lag("bus_rank").over(back) <= 2)
+    links_back = (F.lead("poll_index").over(back) == F.col("poll_index") - 1) & (F.col("bus_rank") <= 2)
+    slots = lane_slots(matched).select("*", F.coalesce(goes_on, F.lit(False)).alias("_goes_on"),
+                                       F.coalesce(links_back, F.lit(False)).alias("_links_back"))
+    last = F.last(F.when(~F.col("_goes_on"), F.struct("poll", "eta_h")), ignorenulls=True).over(
+        back.rowsBetween(Window.unboundedPreceding, 0))
+    with_last = slots.select("*", last.alias("_last"))
     err_u = (F.col("eta_h") - F.col("_last.eta_h")) * 3 + (
         (F.col("poll") - F.col("_last.poll")).cast("long") * 5)
-    scored = with_last.where(F.col("_n") >= 2).select(
+    scored = with_last.where("_goes_on OR _links_back").select(
         "operator", (F.floor(F.col("eta_h") / 500) * 5).cast("long").alias("horizon"),
         err_u.alias("err_u"))
     g = scored.groupBy("operator", "horizon").agg(

@@ -44,6 +44,11 @@ def test_chains_reuse_series_partitioning(spark):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_slots_of_followed_buses_are_sorted_once(spark):
+    plan = _plan(reports.prediction_error_by_horizon(spark, data_dir("sf0.001")))
+    assert sum("Sort [" in line and "lane#" in line for line in plan.split("\n")) == 1
+
+
 def test_repeated_polls_are_found_without_payloads(spark, monkeypatch):
     stored, seen = poll_audits.stored, []
     monkeypatch.setattr(poll_audits, "stored", lambda df, name: (seen.append(_plan(df)), stored(df, name))[1])
