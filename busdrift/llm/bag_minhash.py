@@ -35,7 +35,6 @@ CROWD = 50  # more texts that share a rare shingle are compared in blocks, not a
 BLOCK_VALUES, LEAST_VALUES = 1 << 16, 128  # shingles in a block, and how many each text counts for at least
 COLUMNS = 1 << 12  # shingles compared at once within two blocks
 SLICE_BYTES = 1 << 19  # of text sketched at once
-SLICE_VALUES = 1 << 18  # of shingles compared or listed at once
 DRAWN = 1 << 14  # points drawn at once when few processes are left
 U64 = np.uint64
 
@@ -81,18 +80,15 @@ def _changes(owner: np.ndarray, values: np.ndarray) -> np.ndarray:
     return begins
 
 
-def _slices(batch: pa.RecordBatch, *columns: str):
-    """Parts of a batch whose lists hold about SLICE_VALUES values, so that memory follows
-    the longest lists, not the batch."""
-    if not batch.num_rows:
-        return
-    ends = np.cumsum(sum(pc.list_value_length(batch.column(c)).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns))
-    start = 0
-    while start < batch.num_rows:
-        done = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, done + SLICE_VALUES, side="right")))
-        yield batch.slice(start, stop - start)
-        start = stop
+def _told_apart(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Half of the hash of every element of some multisets, repeats told apart by their number.
+
+    It is enough to compare two texts.  Among many texts a few halves meet by chance, which
+    gives more pairs to look at and loses none.
+    """
+    at = np.arange(len(values))
+    repeat = at - np.maximum.accumulate(np.where(begins, at, 0))
+    return (np.where(repeat > 0, T.mix(values + repeat.astype(U64) * U64(T.BASE)), values) >> U64(32)).astype(np.uint32)
 
 
 def _sketches(bands: int, rows: int, words: int):
@@ -104,7 +100,8 @@ def _sketches(bands: int, rows: int, words: int):
                 hashed, owner, _ = T.word_shingles(texts, words)
                 shingles = hashed[np.lexsort((hashed, owner))]  # owners ascend already
                 counts = np.bincount(owner, minlength=n)
-                first = np.flatnonzero(_changes(owner, shingles))
+                begins = _changes(owner, shingles)
+                first = np.flatnonzero(begins)
                 weights = np.diff(first, append=len(shingles))
                 signature = bag_signatures(shingles[first], weights, owner[first], n, bands * rows).view(U64).reshape(n, bands, rows)
                 last = np.packbits((T.mix(signature.reshape(n, -1)) & U64(1)).astype(np.uint8), axis=1)
@@ -122,51 +119,12 @@ def _sketches(bands: int, rows: int, words: int):
                     part.column("doc_id"), part.column("text_key"), pa.array(node.view(np.int64)),
                     pa.array(counts.astype(np.int32)),
                     T.list_column(band.view(np.int64).ravel()[full], bands * (counts > 0), pa.int64()),
-                    T.list_column(shingles.view(np.int64), counts, pa.int64()),
+                    T.list_column(_told_apart(shingles, begins).view(np.int32), counts, pa.int32()),
                     T.list_column(bits.ravel(), np.full(n, bits.shape[1]), pa.int64()),
                 ], ["doc_id", "text_key", "node", "size", "bands", "shingles", "bits"])
     return run
 
 
-def _similar(threshold: float):
-    """Keep the pairs whose exact weighted Jaccard similarity reaches the threshold."""
-    def keyed(column):
-        # Half of each hash is enough to tell the shingles of two texts apart.
-        lengths = pc.list_value_length(column).to_numpy(zero_copy_only=False)
-        values = column.flatten().to_numpy(zero_copy_only=False).view(U64) >> U64(32)
-        return (np.repeat(np.arange(len(column), dtype=U64), lengths) << U64(32)) | values, lengths
-
-    def run(batches):
-        for batch in (part for whole in batches for part in _slices(whole, "one", "two")):
-            (one, size_one), (two, size_two) = keyed(batch.column("one")), keyed(batch.column("two"))
-            repeat = np.arange(len(one)) - np.searchsorted(one, one)
-            at = np.searchsorted(two, one) + repeat
-            same = (at < len(two)) & (two[np.minimum(at, len(two) - 1)] == one)
-            common = np.bincount((one[same] >> U64(32)).astype(np.int64), minlength=batch.num_rows)
-            share = common / (size_one + size_two - common)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), pa.array(share)], ["a", "b", "similarity"]
-            ).filter(pa.array(share >= threshold))
-    return run
-
-
-def _told_apart(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The elements of some multisets and the multiset of each, repeats told apart by their number."""
-    owner = np.repeat(np.arange(len(column)), pc.list_value_length(column).to_numpy(zero_copy_only=False))
-    values, at = column.flatten().to_numpy(zero_copy_only=False).view(U64), np.arange(len(owner))
-    repeat = at - np.maximum.accumulate(np.where(_changes(owner, values), at, 0))
-    return owner, np.where(repeat > 0, T.mix(values + repeat.astype(U64) * U64(T.BASE)), values)
-
-
-def _elements(batches):
-    """The shingles of every multiset, one row each."""
-    for part in (part for batch in batches for part in _slices(batch, "shingles")):
-        owner, element = _told_apart(part.column("shingles"))
-        yield pa.RecordBatch.from_arrays([
-            part.column("node").take(pa.array(owner)), part.column("size").take(pa.array(owner)), pa.array(element.view(np.int64))],
-            ["node", "size", "element"])
-
-
 def _common(owner: np.ndarray, element: np.ndarray, left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
     """How many elements each of the ``left`` sets has in common with each of the ``right`` ones."""
     sides = []
@@ -196,7 +154,8 @@ def _linked_blocks(threshold: float):
         node, size, root, block = (blocks[c].to_numpy() for c in ("node", "size", "root", "block"))
         left, right = (np.flatnonzero(block == blocks[c][0].as_py()) for c in ("one", "two"))
         column = pa.concat_arrays(blocks["shingles"].chunks)
-        common = _common(*_told_apart(column), left, right, len(node))
+        owner = np.repeat(np.arange(len(node)), pc.list_value_length(column).to_numpy(zero_copy_only=False))
+        common = _common(owner, column.flatten().to_numpy(zero_copy_only=False), left, right, len(node))
         near = common / (size[left][:, None] + size[right] - common) >= threshold
         label, before = np.arange(len(node)), None
         while before is None or (label != before).any():
@@ -239,7 +198,7 @@ def _rare_partners(sets: DataFrame, threshold: float) -> tuple[DataFrame, DataFr
     first ones of both must meet: a ninth of the smaller and a fifth of the larger one at
     0.8.  In order of frequency these are rare, unless the text is a near copy of many.
     """
-    elements = sets.select("node", "size", "shingles").mapInArrow(_elements, "node long, size int, element long")
+    elements = sets.select("node", "size", F.explode("shingles").alias("element"))
     # Shingles of one text alone come first in that order and lead nowhere: they are only counted.
     shared = elements.groupBy("element").agg(F.count("*").alias("n")).where("n > 1")
     here = Window.partitionBy("node")
@@ -260,12 +219,14 @@ def _rare_partners(sets: DataFrame, threshold: float) -> tuple[DataFrame, DataFr
 def sketch(docs: DataFrame, words: int = 5, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Signature bands, the last bit of every component, and shingle multiset of every document.
 
+    The elements of a multiset are distinct: repeats of a shingle are hashed with their number.
+
     ``node`` identifies the multiset, so exact copies share it.  ``doc_id`` and
     ``text_key`` (a hash of the raw text) tell rows apart.
     """
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
         _sketches(bands, rows, words),
-        "doc_id long, text_key long, node long, size int, bands array<long>, shingles array<long>, bits array<long>")
+        "doc_id long, text_key long, node long, size int, bands array<long>, shingles array<int>, bits array<long>")
 
 
 def _most_differing(threshold: float) -> int:
@@ -276,7 +237,7 @@ def _most_differing(threshold: float) -> int:
 
 
 def _verified(candidates: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``node, size, l`` that are similar, as stored links ``a, b, similarity``.
+    """The pairs ``node, size, l`` that are similar, as links ``a, b, similarity``.
 
     Pairs whose signatures clearly disagree go before their shingles are brought together.
     """
@@ -293,7 +254,10 @@ def _verified(candidates: DataFrame, sketches: DataFrame, threshold: float) -> D
         F.any_value("shingles").alias("shingles"))
     pairs = (near.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a")
              .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("two")), "b"))
-    return stored(pairs.select("a", "b", "one", "two").mapInArrow(_similar(threshold), "a long, b long, similarity double"), "similar")
+    # Compared in the JVM: batches of so many shingles would take most of an executor's other memory.
+    common = F.size(F.array_intersect("one", "two"))
+    compared = stored(pairs.select("a", "b", (common / (F.size("one") + F.size("two") - common)).alias("similarity")), "compared")
+    return compared.where(F.col("similarity") >= threshold)
 
 
 def similar_pairs(sketches: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -308,9 +272,9 @@ def similar_pairs(sketches: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     distinct = sketches.groupBy("node").agg(F.any_value("size").alias("size"), F.any_value("bands").alias("bands"))
     members = distinct.select("node", "size", F.explode("bands").alias("bucket"))
-    member = F.struct("node", "size")
-    smallest = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min(member).alias("l")).where("n > 1")
-    shared = stored(members.join(smallest, "bucket"), "shared_buckets")
+    bucket = Window.partitionBy("bucket")  # members outnumber texts by far and are shuffled once
+    shared = stored(members.select("*", F.count("*").over(bucket).alias("n"), F.min(F.struct("node", "size")).over(bucket).alias("l"))
+                    .where("n > 1"), "shared_buckets")
     links = _verified(shared.select("node", "size", "l"), sketches, threshold)
 
     parts = components(links)

@@ -97,6 +97,13 @@ def test_near_copies_are_found_among_thousands_of_texts_from_one_template(spark)
     assert found == {i: i if i < 2000 else (i - 2000) * 5 for i in range(len(own))}
 
 
+def test_sketches_hold_every_repeat_of_a_shingle_as_a_short_element_of_its_own(spark):
+    sketched = bag_minhash.sketch(docs(spark, ["a b " * 40, "a b " * 50]))
+    assert dict(sketched.dtypes)["shingles"] == "array<int>"  # these are most of what is stored and shuffled
+    one, two = (set(r.shingles) for r in sketched.orderBy("doc_id").collect())
+    assert (len(one), len(two), len(one & two)) == (76, 96, 76)
+
+
 def test_all_members_of_small_buckets_are_compared(spark):
     rows = []  # made up: one bucket for every three multisets, of which only the larger two nodes are similar
     for k in range(60):
